@@ -22,8 +22,12 @@ MAX_CATALOG_ENTRIES = 100_000
 
 
 def prefix_overrides(prefix_args: DataFrame) -> DataFrame:
-    """``program_id, prefix`` from ``id:prefix`` lists; later items (by seq, then position) win."""
-    items = prefix_args.select("seq", F.posexplode(F.split("arg", ",")).alias("pos", "item"))
+    """``program_id, prefix`` from ``id:prefix`` lists; later items (by seq, then position) win.
+
+    The arguments are configuration-sized, so they are processed in one
+    partition, which lets Spark plan the grouping without a shuffle.
+    """
+    items = prefix_args.coalesce(1).select("seq", F.posexplode(F.split("arg", ",")).alias("pos", "item"))
     has_colon = F.instr("item", ":") > 0
     pid = strip_space(F.substring_index("item", ":", 1))
     prefix = strip_space(F.expr("substr(item, instr(item, ':') + 1)"))
@@ -97,6 +101,10 @@ def event_catalog(idls: DataFrame, registry: DataFrame) -> DataFrame:
         "program_id", "name", "event_name", "discriminator", "field_count", "fields_json", "types_json")
 
 
+CATALOG_SCHEMA = ("program_id string, name string, event_name string, discriminator string, "
+                  "field_count int, fields_json string, types_json string")
+
+
 @dataclass(frozen=True)
 class CatalogEntry:
     program_id: str
@@ -108,13 +116,25 @@ class CatalogEntry:
     types: list
 
 
+def collect_bounded(df: DataFrame, what: str, limit: int = MAX_CATALOG_ENTRIES) -> list:
+    """Rows of a configuration-sized frame, in one job; refuses more than ``limit`` rows."""
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"{what} has more than {limit} rows")
+    return rows
+
+
 def collect_catalog(catalog: DataFrame) -> list[CatalogEntry]:
     """The catalog as driver-side entries, sorted by program id; refuses an oversized catalog."""
-    n = catalog.count()
-    if n > MAX_CATALOG_ENTRIES:
-        raise ValueError(f"catalog has {n} entries, more than {MAX_CATALOG_ENTRIES}")
-    rows = catalog.select("program_id", "name", "event_name", "discriminator", "field_count",
-                          "fields_json", "types_json").collect()
+    rows = collect_bounded(catalog.select("program_id", "name", "event_name", "discriminator", "field_count",
+                                          "fields_json", "types_json"), "catalog")
     out = [CatalogEntry(r.program_id, r.name, r.event_name, r.discriminator, r.field_count,
                         json.loads(r.fields_json), json.loads(r.types_json)) for r in rows]
     return sorted(out, key=lambda e: (e.discriminator, e.program_id.encode("utf-8"), e.name))
+
+
+def catalog_frame(spark, entries: list[CatalogEntry]) -> DataFrame:
+    """The collected catalog as a small local DataFrame (for broadcast joins)."""
+    rows = [(e.program_id, e.name, e.event_name, e.discriminator, e.field_count,
+             json.dumps(e.fields), json.dumps(e.types)) for e in entries]
+    return spark.createDataFrame(rows, CATALOG_SCHEMA)

@@ -37,25 +37,28 @@ class Inputs:
         return idls.current_idls(self.idl_files)
 
     @cached_property
-    def registry(self) -> DataFrame:
-        return cat.program_registry(self.current_idls, self.table("prefix_args"))
+    def registry_rows(self) -> list:
+        """The program registry, collected once (bounded by schemas plus override arguments)."""
+        reg = cat.program_registry(self.current_idls, self.table("prefix_args"))
+        return sorted(cat.collect_bounded(reg, "program registry"), key=lambda r: r.program_id)
 
     @cached_property
-    def catalog(self) -> DataFrame:
-        return cat.event_catalog(self.current_idls, self.registry)
+    def registry(self) -> DataFrame:
+        return self.spark.createDataFrame(self.registry_rows, "program_id string, prefix string, has_idl boolean")
 
     @cached_property
     def entries(self) -> list[cat.CatalogEntry]:
         ship_package(self.spark)
-        return cat.collect_catalog(self.catalog)
+        return cat.collect_catalog(cat.event_catalog(self.current_idls, self.registry))
+
+    @cached_property
+    def catalog(self) -> DataFrame:
+        """The event catalog as a small local frame built from the collected entries."""
+        return cat.catalog_frame(self.spark, self.entries)
 
     @cached_property
     def registry_ids(self) -> list[str]:
-        """Registered program ids; bounded like the catalog (schemas plus override arguments)."""
-        ids = [r.program_id for r in self.registry.select("program_id").collect()]
-        if len(ids) > cat.MAX_CATALOG_ENTRIES:
-            raise ValueError(f"registry has {len(ids)} programs, more than {cat.MAX_CATALOG_ENTRIES}")
-        return sorted(ids)
+        return [r.program_id for r in self.registry_rows]
 
     # -- transactions -------------------------------------------------------
     @cached_property
@@ -79,8 +82,7 @@ class Inputs:
         return index_transactions(txns, self.entries, extra)
 
     def checked_catalog(self) -> DataFrame:
-        """The catalog, after checking that it is small enough to broadcast."""
-        self.entries
+        """The catalog; its size was checked when it was collected."""
         return self.catalog
 
     @cached_property

@@ -36,7 +36,9 @@ def parsed_files(idl_files: DataFrame, folder: str = SCHEMA_FOLDER) -> DataFrame
     superseded, loaded.
     """
     doc = F.try_parse_json(F.col("content"))
-    df = idl_files.select("path", doc.alias("doc"))
+    # The schema folder is configuration-sized: one partition, so the
+    # per-address window below needs no shuffle.
+    df = idl_files.coalesce(1).select("path", doc.alias("doc"))
     address_v = F.variant_get(F.col("doc"), "$.address", "variant")
     events_v = F.variant_get(F.col("doc"), "$.events", "variant")
     name_v = F.variant_get(F.col("doc"), "$.name", "variant")
