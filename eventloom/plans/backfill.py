@@ -77,19 +77,21 @@ def run_backfill(inp: Inputs, store: str, limit: int = bf.DEFAULT_LIMIT,
 
     found.select("signature", F.col("err").isNotNull().alias("failed"), "received_at") \
         .write.mode("append").parquet(f"{store}/processed")
-    summary = backfill_summary_of(selected, found, added)
+    summary = backfill_summary_of(deployed, selected, found, added)
     summary.write.mode("overwrite").parquet(f"{store}/summary")
     return added
 
 
-def backfill_summary_of(selected: DataFrame, found: DataFrame, added: DataFrame) -> DataFrame:
-    """Per program and overall: listed, processed, events and transactions with events."""
+def backfill_summary_of(deployed: DataFrame, selected: DataFrame, found: DataFrame,
+                        added: DataFrame) -> DataFrame:
+    """Per deployed program and overall: listed, processed, events and transactions with events."""
     hit = selected.join(found.select("signature"), "signature", "left_semi")
     per_listed = selected.groupBy("program_id").agg(F.count(F.lit(1)).alias("listed"))
     per_hit = hit.groupBy("program_id").agg(F.count_distinct("signature").alias("processed"))
     per_ev = added.groupBy("program_id").agg(F.count(F.lit(1)).alias("events"),
                                              F.count_distinct("signature").alias("transactions_with_events"))
-    progs = (per_listed.join(per_hit, "program_id", "left").join(per_ev, "program_id", "left"))
+    progs = (deployed.join(per_listed, "program_id", "left").join(per_hit, "program_id", "left")
+             .join(per_ev, "program_id", "left"))
     overall = (selected.agg(F.count_distinct("signature").alias("listed"))
                .crossJoin(hit.agg(F.count_distinct("signature").alias("processed")))
                .crossJoin(added.agg(F.count(F.lit(1)).alias("events"),
