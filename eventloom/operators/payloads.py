@@ -78,3 +78,23 @@ def response_rejects(txns: DataFrame) -> DataFrame:
     return txns.filter(F.col("reject_reason").isNotNull()).select(
         "signature", F.lit(None).cast("int").alias("log_index"),
         F.lit("response").alias("stage"), F.col("reject_reason").alias("reason"))
+
+
+def unknown_discriminators(txns: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per discriminator that no catalog entry has: payloads, distinct transactions and slot range.
+
+    ``txns`` needs ``signature, slot, logs``. The catalog side is broadcast; the
+    per-discriminator counts are partial aggregates (the distinct count runs as a
+    two-level aggregate keyed by signature), so one dominant unknown event does
+    not gather in one task.
+    """
+    lines = txns.select("signature", "slot", F.posexplode("logs").alias("log_index", "line"))
+    payload = payload_bytes(F.col("line"))
+    found = (lines.select("signature", "slot", payload.alias("payload"))
+             .filter(F.length("payload") >= 8)
+             .select("signature", "slot", discriminator_hex(F.col("payload")).alias("discriminator")))
+    known = catalog.select("discriminator").distinct()
+    unknown = found.join(F.broadcast(known), "discriminator", "left_anti")
+    return unknown.groupBy("discriminator").agg(
+        F.count(F.lit(1)).alias("payloads"), F.count_distinct("signature").alias("transactions"),
+        F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot"))

@@ -11,6 +11,7 @@ from ..session import run_dir
 from ..sinks.files import write_quarantine
 from ..sources import transactions as tx
 from .inputs import Inputs
+from .schemas import REGISTRY_CTE
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,3 +114,47 @@ def reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     rows = pl.response_rejects(inp.txns).unionByName(pl.payload_rejects(inp.successful, inp.checked_catalog()))
     return rows.dropDuplicates(["signature", "log_index", "reason"])
+
+
+def unknown_discriminators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payload discriminators of successful transactions that no current schema declares."""
+    inp = Inputs(spark, data_dir)
+    return pl.unknown_discriminators(inp.successful, inp.checked_catalog())
+
+
+# Reference SQL (DuckDB, tables as views named like the input tables).
+
+# Envelope rows with their reject reason, as `rt`.
+ENVELOPE_CTE = """
+rt AS (
+  SELECT transaction.signatures[1] AS signature, slot, block_time, meta.err AS err,
+         meta.log_messages AS logs, transaction.account_keys AS account_keys, commitment, received_at,
+         CASE WHEN meta IS NULL THEN 'no_meta'
+              WHEN meta.err IS NULL AND meta.log_messages IS NULL THEN 'no_logs'
+              WHEN meta.err IS NULL AND NOT coalesce(lower(transaction.encoding) = 'json', false) THEN 'not_json'
+              WHEN meta.err IS NULL AND coalesce(len(transaction.signatures) = 0, true) THEN 'no_signature'
+         END AS reject_reason
+  FROM txn_archive)"""
+
+READ_TRANSACTIONS_SQL = "WITH " + ENVELOPE_CTE + """
+SELECT * FROM rt"""
+
+REJECT_MALFORMED_SQL = "WITH " + ENVELOPE_CTE + """
+SELECT reject_reason, count(*) AS responses, count(DISTINCT signature) AS signatures
+FROM rt WHERE reject_reason IS NOT NULL GROUP BY reject_reason"""
+
+SUCCESSFUL_TRANSACTIONS_SQL = "WITH " + ENVELOPE_CTE + """
+SELECT signature, slot, block_time, logs, account_keys, commitment, received_at
+FROM rt WHERE reject_reason IS NULL AND err IS NULL AND signature IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY signature ORDER BY received_at, slot, block_time) = 1"""
+
+AT_COMMITMENT_SQL = "WITH " + ENVELOPE_CTE + """
+SELECT signature, slot, commitment, received_at, reject_reason
+FROM rt WHERE lower(regexp_replace(commitment, '^\\s+|\\s+$', '', 'g')) IN ('confirmed', 'finalized')"""
+
+MENTIONING_PROGRAMS_SQL = "WITH " + ENVELOPE_CTE + "," + REGISTRY_CTE + """,
+keys AS (SELECT signature, slot, unnest(account_keys) AS program_id
+         FROM rt WHERE reject_reason IS NULL AND signature IS NOT NULL)
+SELECT k.program_id, k.signature, min(k.slot) AS slot
+FROM keys k JOIN registry r ON k.program_id = r.program_id
+GROUP BY k.program_id, k.signature"""

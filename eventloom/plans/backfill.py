@@ -17,7 +17,9 @@ from ..operators import backfill as bf
 from ..session import run_dir
 from ..sinks import files
 from ..sources import transactions as tx
+from .archive import ENVELOPE_CTE
 from .inputs import Inputs
+from .schemas import REGISTRY_CTE
 
 BACKFILL_COLUMNS = ["id", "slot", "signature", "event_name", "data", "timestamp", "program_id",
                     "event_index", "decode_error", "event_date"]
@@ -115,3 +117,29 @@ def backfill_summary(spark: SparkSession, data_dir: str, store: str | None = Non
     target = store or run_dir(spark, "backfill")
     run_backfill(Inputs(spark, data_dir), target)
     return spark.read.parquet(f"{target}/summary")
+
+
+# Reference SQL (DuckDB, tables as views named like the input tables).
+
+DEPLOYED_PROGRAMS_SQL = "WITH " + REGISTRY_CTE + """
+SELECT r.program_id,
+       CASE WHEN a.owner IS NULL THEN 'no_account'
+            WHEN a.owner = '11111111111111111111111111111111' THEN 'skipped' ELSE 'deployed' END AS status
+FROM registry r LEFT JOIN program_accounts a ON r.program_id = a.address"""
+
+LATEST_SIGNATURES_SQL = """
+WITH listed AS (SELECT program_id, signature, max(slot) AS slot FROM sig_listing GROUP BY program_id, signature)
+SELECT program_id, signature, slot, rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY program_id ORDER BY slot DESC, signature ASC) AS rank FROM listed)
+WHERE rank <= 1000"""
+
+PENDING_SIGNATURES_SQL = "WITH " + ENVELOPE_CTE + """,
+done AS (SELECT DISTINCT signature FROM rt WHERE reject_reason IS NULL AND signature IS NOT NULL)
+SELECT signature, list_sort(list(DISTINCT program_id)) AS programs
+FROM sig_listing l WHERE NOT EXISTS (SELECT 1 FROM done d WHERE d.signature = l.signature)
+GROUP BY signature"""
+
+LOOKUP_TRANSACTIONS_SQL = "WITH " + ENVELOPE_CTE + """
+SELECT signature, slot, err, received_at FROM rt
+WHERE reject_reason IS NULL AND signature IN (SELECT signature FROM sig_listing)
+QUALIFY row_number() OVER (PARTITION BY signature ORDER BY received_at, slot, block_time, err NULLS FIRST) = 1"""

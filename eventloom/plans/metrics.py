@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import MAX_EPOCH_SECONDS, MIN_EPOCH_SECONDS
 from ..operators import metrics as m
 from ..operators import payloads as pl
+from .archive import ENVELOPE_CTE, mentioning_programs
 from .inputs import Inputs
 from .live import write_stats
 
@@ -117,7 +118,6 @@ def redelivery_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def program_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per registered program: transactions mentioning it, failed ones, events and slot range."""
-    from .archive import mentioning_programs
     inp = Inputs(spark, data_dir)
     mentions = mentioning_programs(spark, data_dir)
     failed = inp.usable.filter(F.col("signature").isNotNull()).groupBy("signature").agg(
@@ -138,9 +138,41 @@ def program_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_program_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events of transactions that two or more registered programs are mentioned in."""
-    from .archive import mentioning_programs
     inp = Inputs(spark, data_dir)
     per_sig = mentioning_programs(spark, data_dir).groupBy("signature").agg(
         F.count(F.lit(1)).cast("int").alias("programs")).filter(F.col("programs") >= 2)
     return inp.archive_events.join(per_sig, "signature").select(
         "id", "signature", "program_id", "event_index", "programs")
+
+
+# Reference SQL (DuckDB, tables as views named like the input tables).
+
+TRANSACTION_STATS_SQL = "WITH " + ENVELOPE_CTE + """,
+per AS (SELECT signature, bool_or(err IS NOT NULL) AS failed FROM rt
+        WHERE signature IS NOT NULL AND coalesce(reject_reason, '') <> 'no_meta' GROUP BY signature)
+SELECT count(*) AS total, count_if(failed) AS failed FROM per"""
+
+INGEST_HEALTH_SQL = """
+WITH per AS (
+  SELECT source, count_if(kind = 'call') AS calls, count_if(kind = 'call' AND coalesce(failed, false)) AS failures,
+         count_if(kind = 'reconnect') AS reconnects
+  FROM rpc_log GROUP BY source)
+SELECT source, calls, failures, reconnects,
+       CASE WHEN reconnects > 20 THEN 'unhealthy'
+            WHEN calls > 0 AND failures / calls > 0.5 THEN 'degraded'
+            WHEN reconnects > 10 THEN 'degraded' ELSE 'healthy' END AS status,
+       CASE WHEN reconnects > 20 THEN 'Too many reconnections: ' || reconnects
+            WHEN calls > 0 AND failures / calls > 0.5
+                 THEN 'High RPC failure rate: ' || failures || ' of ' || calls || ' calls failed'
+            WHEN reconnects > 10 THEN 'Elevated reconnections: ' || reconnects
+            ELSE 'All systems operational' END AS message
+FROM per"""
+
+REDELIVERY_STATS_SQL = """
+WITH per AS (
+  SELECT signature, min({'r': received_at, 's': subscription}) AS first, max(received_at) AS last,
+         count(*) AS deliveries
+  FROM log_notices WHERE signature IS NOT NULL GROUP BY signature)
+SELECT first.s AS subscription, count(*) AS signatures, count_if(deliveries > 1) AS redelivered,
+       coalesce(max(epoch_us(last) - epoch_us(first.r)) / 1e6, 0.0) AS max_delay_seconds
+FROM per GROUP BY first.s"""

@@ -7,13 +7,22 @@ named like the input tables.
 
 from __future__ import annotations
 
-from . import archive, backfill, metrics
+from . import archive, backfill, metrics, schemas
 
 
-def reference_sql() -> dict[str, str]:
-    found: dict[str, str] = {}
-    for module in (archive, backfill, metrics):
+MODULES = (schemas, archive, backfill, metrics)
+
+
+def reference_queries() -> dict[str, tuple]:
+    """Query name -> (query function, its reference SQL)."""
+    found: dict[str, tuple] = {}
+    for module in MODULES:
         for name, value in vars(module).items():
             if name.endswith("_SQL") and isinstance(value, str):
-                found[name[:-4].lower()] = value
+                query = name[:-4].lower()
+                found[query] = (getattr(module, query), value)
     return found
+
+
+def reference_sql() -> dict[str, str]:
+    return {name: sql for name, (_, sql) in reference_queries().items()}
