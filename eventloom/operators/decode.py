@@ -159,14 +159,22 @@ def struct_type(fields: list, types: list, _seen: frozenset = frozenset()) -> T.
     return T.StructType([T.StructField(f["name"], spark_type(f["type"], types, _seen)) for f in fields])
 
 
+def entries_filter(entries: list[CatalogEntry]) -> Column:
+    """Whether a row's ``(program_id, discriminator)`` belongs to one of ``entries``."""
+    match = F.lit(False)
+    for p, d in sorted({(e.program_id, e.discriminator) for e in entries}):
+        match = match | ((F.col("program_id") == p) & (F.col("discriminator") == d))
+    return match
+
+
 def typed_events(events: DataFrame, entries: list[CatalogEntry], keep: list[str]) -> DataFrame:
     """Rows of the given event types decoded from ``body`` into one typed column per field.
 
     All ``entries`` must share one field layout (``struct_type``); each row is
-    decoded by the entry of its ``(program_id, discriminator)``. ``keep``
-    columns pass through; a body that does not decode gives null fields
-    (callers select decoded rows first). Runs as one Arrow map over
-    partitions: no shuffle and no JSON round trip.
+    decoded by the entry of its ``(program_id, discriminator)``, and rows whose
+    body does not decode (the stored fallbacks) are left out. ``keep`` columns
+    pass through. Runs as one Arrow map over partitions of the undecoded rows:
+    no shuffle and no JSON round trip.
     """
     fields_type = struct_type(entries[0].fields, entries[0].types)
     for e in entries[1:]:
@@ -178,11 +186,7 @@ def typed_events(events: DataFrame, entries: list[CatalogEntry], keep: list[str]
     from pyspark.sql.pandas.types import to_arrow_schema
     arrow_schema = to_arrow_schema(out_schema)
     names = [f.name for f in fields_type.fields]
-    wanted = {(e.program_id, e.discriminator) for e in entries}
-    match = F.lit(False)
-    for p, d in sorted(wanted):
-        match = match | ((F.col("program_id") == p) & (F.col("discriminator") == d))
-    rows = events.filter(match)
+    rows = events.filter(entries_filter(entries))
 
     def run(batches):
         decoders = _decoders(fingerprint, spec, "typed")
@@ -190,16 +194,21 @@ def typed_events(events: DataFrame, entries: list[CatalogEntry], keep: list[str]
             pids = batch.column("program_id").to_pylist()
             discs = batch.column("discriminator").to_pylist()
             bodies = batch.column("body").to_pylist()
+            kept = []
             columns = {n: [] for n in names}
-            for pid, disc, raw in zip(pids, discs, bodies):
+            for i, (pid, disc, raw) in enumerate(zip(pids, discs, bodies)):
                 fn = decoders.get((pid, disc))
+                if fn is None or raw is None:
+                    continue
                 try:
-                    value = fn(bytes(raw)) if fn is not None and raw is not None else None
+                    value = fn(bytes(raw))
                 except borsh.DecodeError:
-                    value = None
+                    continue
+                kept.append(i)
                 for n in names:
-                    columns[n].append(None if value is None else value.get(n))
-            arrays = [batch.column(c) for c in keep]
+                    columns[n].append(value.get(n))
+            picked = pa.array(kept, type=pa.int64())
+            arrays = [batch.column(c).take(picked) for c in keep]
             arrays += [pa.array(columns[n], type=arrow_schema.field(n).type) for n in names]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 

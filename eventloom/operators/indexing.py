@@ -106,11 +106,29 @@ def with_event_id(events: DataFrame) -> DataFrame:
     return events.withColumn("id", event_id(F.col("signature"), F.col("event_index"), F.col("event_name")))
 
 
-def index_transactions(txns: DataFrame, entries: list[CatalogEntry], extra: tuple[str, ...] = ()) -> DataFrame:
-    """Event rows (``EVENT_COLUMNS`` plus ``extra`` columns of the transaction) of transactions
-    that carry ``signature, slot, block_time, received_at, logs``; one per id when signatures
-    are distinct."""
+# Columns of an identified but not yet decoded event row.
+MATCH_COLUMNS = ["id", "slot", "signature", "event_name", "timestamp", "program_id", "name", "field_count",
+                 "discriminator", "log_index", "event_index", "body", "event_date"]
+
+
+def identified_events(txns: DataFrame, entries: list[CatalogEntry], extra: tuple[str, ...] = ()) -> DataFrame:
+    """Numbered, identified event rows (``MATCH_COLUMNS`` plus ``extra``) before decoding.
+
+    ``txns`` carries ``signature, slot, block_time, received_at, logs``; ids are
+    unique when signatures are. Everything here is JVM-side; queries that need
+    no decoded ``data`` stop at this step, and selective queries filter here,
+    before the decoder.
+    """
     timed = with_event_time(txns)
     events = matched_events(timed, entries, ["signature", "slot", "timestamp", "event_date", *extra])
-    events = with_event_id(events)
+    return with_event_id(events).select(*MATCH_COLUMNS, *extra)
+
+
+def decode_identified(events: DataFrame, entries: list[CatalogEntry], extra: tuple[str, ...] = ()) -> DataFrame:
+    """``EVENT_COLUMNS`` (plus ``extra``) of identified rows, with decoded ``data`` and ``decode_error``."""
     return decode_events(events, entries).select(*EVENT_COLUMNS, *extra)
+
+
+def index_transactions(txns: DataFrame, entries: list[CatalogEntry], extra: tuple[str, ...] = ()) -> DataFrame:
+    """Decoded event rows (``EVENT_COLUMNS`` plus ``extra``) of transactions."""
+    return decode_identified(identified_events(txns, entries, extra), entries, extra)

@@ -84,7 +84,8 @@ def with_event_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each successful transaction's slot, event time and UTC date."""
-    return timed(Inputs(spark, data_dir).successful).select("signature", "slot", "timestamp", "event_date")
+    txns = tx.successful_transactions(Inputs(spark, data_dir).txns, ["slot", "block_time"])
+    return timed(txns).select("signature", "slot", "timestamp", "event_date")
 
 
 def with_event_id(spark: SparkSession, data_dir: str) -> DataFrame:

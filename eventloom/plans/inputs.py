@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import catalog as cat
-from ..operators.indexing import index_transactions
+from ..operators.indexing import decode_identified, identified_events, index_transactions
 from ..shipping import ship_package
 from ..sources import idls, transactions
 from ..sources.tables import read_table
@@ -85,10 +85,19 @@ class Inputs:
         """The catalog; its size was checked when it was collected."""
         return self.catalog
 
+    @cached_property
+    def archive_matches(self) -> DataFrame:
+        """Identified, undecoded event rows of the archive's successful transactions (one per id)."""
+        return identified_events(self.successful, self.entries)
+
     @cached_property
     def archive_events(self) -> DataFrame:
-        """Event rows of the archive's successful transactions (one per id)."""
-        return self.index(self.successful)
+        """Decoded event rows of the archive's successful transactions (one per id)."""
+        return decode_identified(self.archive_matches, self.entries)
+
+    def archive_events_where(self, condition) -> DataFrame:
+        """Decoded event rows that satisfy ``condition`` on undecoded columns, filtered before decoding."""
+        return decode_identified(self.archive_matches.filter(condition), self.entries)
 
     def events_with(self, *cols: str) -> DataFrame:
         return self.archive_events.select(*cols)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.indexing import matched_events, with_event_id
+from ..operators.indexing import identified_events, matched_events, with_event_id
 from ..operators.store import dedup_events, merge_sources, new_events as insert_if_absent
 from ..sources.transactions import earliest_per_signature
 from .inputs import Inputs
@@ -25,12 +25,21 @@ def successful_notices(inp: Inputs) -> DataFrame:
     return inp.notices.filter(F.col("err").isNull() & F.col("signature").isNotNull())
 
 
-def live_events(inp: Inputs) -> DataFrame:
-    """Event rows of the live notices, one per id, as the live stream stores them."""
+def first_notices(inp: Inputs) -> DataFrame:
+    """The earliest successful notice per signature, shaped as a transaction without slot or block time."""
     first = earliest_per_signature(successful_notices(inp), ["signature", "received_at", "logs"])
-    txns = first.select("signature", F.lit(None).cast("bigint").alias("slot"),
+    return first.select("signature", F.lit(None).cast("bigint").alias("slot"),
                         F.lit(None).cast("bigint").alias("block_time"), "received_at", "logs")
-    return inp.index(txns)
+
+
+def live_events(inp: Inputs) -> DataFrame:
+    """Decoded event rows of the live notices, one per id, as the live stream stores them."""
+    return inp.index(first_notices(inp))
+
+
+def live_matches(inp: Inputs) -> DataFrame:
+    """The same rows without decoding, for queries that do not read ``data``."""
+    return identified_events(first_notices(inp), inp.entries)
 
 
 def live_candidates(inp: Inputs) -> DataFrame:
@@ -48,7 +57,7 @@ def dedup_live(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_live_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live events whose id the archive's event rows do not hold."""
     inp = Inputs(spark, data_dir)
-    return insert_if_absent(live_events(inp), inp.archive_events).select(
+    return insert_if_absent(live_matches(inp), inp.archive_matches).select(
         "id", "signature", "event_name", "timestamp")
 
 
@@ -56,19 +65,19 @@ def merge_live_and_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive and live events as one set per id; the archive row (real slot and time) wins."""
     inp = Inputs(spark, data_dir)
     cols = ["id", "signature", "event_name", "slot", "timestamp"]
-    return merge_sources(inp.archive_events, live_events(inp), cols)
+    return merge_sources(inp.archive_matches, live_matches(inp), cols)
 
 
 def live_missed_transactions(spark: SparkSession, data_dir: str, start_slot: int | None = None,
                              end_slot: int | None = None) -> DataFrame:
     """Archive transactions with events that live ingestion never delivered an event of."""
     inp = Inputs(spark, data_dir)
-    archive = inp.archive_events
+    archive = inp.archive_matches
     if start_slot is not None:
         archive = archive.filter(F.col("slot") >= start_slot)
     if end_slot is not None:
         archive = archive.filter(F.col("slot") <= end_slot)
-    live_sigs = live_events(inp).select("signature").distinct()
+    live_sigs = live_matches(inp).select("signature").distinct()
     per_sig = archive.groupBy("signature").agg(F.min("slot").alias("slot"), F.count(F.lit(1)).alias("events"))
     return per_sig.join(live_sigs, "signature", "left_anti")
 
@@ -77,7 +86,7 @@ def write_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcomes of writing every live candidate into a store that holds the archive's events."""
     inp = Inputs(spark, data_dir)
     cand = live_candidates(inp)
-    stored = inp.archive_events.select("id").distinct().withColumn("stored", F.lit(True))
+    stored = inp.archive_matches.select("id").distinct().withColumn("stored", F.lit(True))
     per_id = cand.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
     marked = per_id.join(stored, "id", "left")
     return marked.agg(

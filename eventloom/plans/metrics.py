@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import MAX_EPOCH_SECONDS, MIN_EPOCH_SECONDS
 from ..operators import metrics as m
 from ..operators import payloads as pl
+from ..sources.transactions import successful_transactions
 from .archive import ENVELOPE_CTE, mentioning_programs
 from .inputs import Inputs
 from .live import write_stats
@@ -22,7 +23,7 @@ def event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total events, events per program and per event name."""
-    return m.event_totals(Inputs(spark, data_dir).archive_events)
+    return m.event_totals(Inputs(spark, data_dir).archive_matches)
 
 
 def transaction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def transaction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per elapsed second of event time."""
-    return m.event_rate(Inputs(spark, data_dir).archive_events)
+    return m.event_rate(Inputs(spark, data_dir).archive_matches)
 
 
 def ingest_health(spark: SparkSession, data_dir: str, max_reconnects: int = m.DEFAULT_MAX_RECONNECTS,
@@ -53,25 +54,35 @@ def decode_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One record of all figures, with the same record as JSON text."""
+    """One record of all figures, with the same record as JSON text.
+
+    The decoded events are aggregated once per (program, event name); totals,
+    both count maps, the time span and the fallback count are derived from that
+    small aggregate, whose shuffle Spark reuses across the branches below.
+    """
     inp = Inputs(spark, data_dir)
-    events = inp.archive_events
-    totals = events.agg(F.count(F.lit(1)).alias("total_events"),
-                        F.min(F.unix_micros("timestamp")).alias("lo"),
-                        F.max(F.unix_micros("timestamp")).alias("hi"))
+    per = inp.archive_events.groupBy("program_id", "event_name").agg(
+        F.count(F.lit(1)).alias("n"), F.count("decode_error").alias("fallbacks"),
+        F.min(F.unix_micros("timestamp")).alias("lo"), F.max(F.unix_micros("timestamp")).alias("hi"))
+    totals = per.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_events"),
+                     F.coalesce(F.sum("fallbacks"), F.lit(0)).cast("bigint").alias("fallbacks"),
+                     F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     span = F.coalesce((F.col("hi") - F.col("lo")) / F.lit(1e6), F.lit(0.0))
-    totals = totals.select("total_events", F.when(span > 0, F.col("total_events") / span)
+    totals = totals.select("total_events", "fallbacks", F.when(span > 0, F.col("total_events") / span)
                            .otherwise(F.lit(0.0)).cast("double").alias("events_per_second"))
-    by_program = m.counts_map(events, "program_id").withColumnRenamed("m", "events_by_program")
-    by_type = m.counts_map(events, "event_name").withColumnRenamed("m", "events_by_type")
+
+    def count_map(key: str, name: str) -> DataFrame:
+        grouped = per.groupBy(key).agg(F.sum("n").cast("bigint").alias("c"))
+        return grouped.agg(F.map_from_entries(F.collect_list(F.struct(key, "c"))).alias(name))
+
     tx = m.transaction_stats(inp.txns).withColumnRenamed("total", "total_transactions") \
         .withColumnRenamed("failed", "failed_transactions")
-    stats = m.decode_stats(events, _rejects(inp)).agg(
-        F.coalesce(F.sum("failures"), F.lit(0)).cast("bigint").alias("decode_failures"))
+    drops = _rejects(inp).filter(F.col("stage").isin("line", "payload")).agg(F.count(F.lit(1)).alias("drops"))
     writes = write_stats(spark, data_dir).withColumnRenamed("failed", "failed_writes")
     health = m.worst_health(m.ingest_health(inp.table("rpc_log")))
     # Each part is a single-row aggregate, so these cross joins pair one row with one row.
-    row = (totals.crossJoin(by_program).crossJoin(by_type).crossJoin(tx).crossJoin(stats)
+    row = (totals.crossJoin(count_map("program_id", "events_by_program"))
+           .crossJoin(count_map("event_name", "events_by_type")).crossJoin(tx).crossJoin(drops)
            .crossJoin(writes).crossJoin(health))
     cols = ["total_events", "events_by_program", "events_by_type", "total_transactions",
             "failed_transactions", "decode_failures", "inserted", "duplicate", "failed_writes",
@@ -80,7 +91,9 @@ def metrics_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("total_events"),
         F.coalesce("events_by_program", F.create_map().cast("map<string,bigint>")).alias("events_by_program"),
         F.coalesce("events_by_type", F.create_map().cast("map<string,bigint>")).alias("events_by_type"),
-        *[F.col(c) for c in cols[3:]])
+        "total_transactions", "failed_transactions",
+        (F.col("fallbacks") + F.col("drops")).cast("bigint").alias("decode_failures"),
+        "inserted", "duplicate", "failed_writes", "events_per_second", "health")
     return row.withColumn("json", F.to_json(F.struct(*cols)))
 
 
@@ -91,7 +104,8 @@ def ingest_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     subscription is summarised across tasks instead of being sorted in one.
     """
     inp = Inputs(spark, data_dir)
-    blocks = inp.successful.filter(F.col("block_time").between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS)) \
+    narrow = successful_transactions(inp.txns, ["slot", "block_time"])
+    blocks = narrow.filter(F.col("block_time").between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS)) \
         .select("signature", "block_time")
     delays = inp.notices.join(blocks, "signature").select(
         "subscription",
@@ -125,7 +139,7 @@ def program_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = (mentions.join(failed, "signature", "left").groupBy("program_id")
           .agg(F.count(F.lit(1)).alias("transactions"),
                F.count_if(F.coalesce("failed", F.lit(False))).cast("bigint").alias("failed")))
-    ev = inp.archive_events.groupBy("program_id").agg(
+    ev = inp.archive_matches.groupBy("program_id").agg(
         F.count(F.lit(1)).alias("events"), F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot"))
     reg = inp.registry.select("program_id")
     return (reg.join(tx, "program_id", "left").join(ev, "program_id", "left")
@@ -141,7 +155,7 @@ def multi_program_events(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     per_sig = mentioning_programs(spark, data_dir).groupBy("signature").agg(
         F.count(F.lit(1)).cast("int").alias("programs")).filter(F.col("programs") >= 2)
-    return inp.archive_events.join(per_sig, "signature").select(
+    return inp.archive_matches.join(per_sig, "signature").select(
         "id", "signature", "program_id", "event_index", "programs")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import decode as dec
+from ..operators.indexing import identified_events
 from ..operators.store import events_exist as exist, first_event_per_signature as first_per_sig
 from ..sinks import files
 from ..session import run_dir
@@ -29,29 +30,43 @@ DEFAULT_MEMO_TERM = "refund"
 OPERATORS = ("=", ">", ">=", "<", "<=")
 
 
-def _events(spark, data_dir, events):
-    return events if events is not None else Inputs(spark, data_dir).archive_events
+def _events(spark, data_dir, events, where=None):
+    """Decoded events (``events`` when given), restricted by ``where`` on undecoded columns,
+    which is applied before the decoder runs."""
+    if events is not None:
+        return events if where is None else events.filter(where)
+    inp = Inputs(spark, data_dir)
+    return inp.archive_events if where is None else inp.archive_events_where(where)
+
+
+def _matches(spark, data_dir, events):
+    """Event rows without decoding (``events`` when given), for queries that do not read ``data``."""
+    return events if events is not None else Inputs(spark, data_dir).archive_matches
+
+
+def _with_top_field(entries, field: str):
+    """Catalog entries that declare a top-level field ``field``: only their rows can match a payload
+    filter on it."""
+    return [e for e in entries if any(isinstance(f, dict) and f.get("name") == field for f in e.fields)]
 
 
 def events_by_slot_range(spark: SparkSession, data_dir: str, start: int = DEFAULT_SLOT_RANGE[0],
                          end: int = DEFAULT_SLOT_RANGE[1], events: DataFrame | None = None) -> DataFrame:
     """Events with ``start <= slot <= end``, slot ascending."""
-    ev = _events(spark, data_dir, events)
-    return (ev.filter(F.col("slot").between(start, end)).select(*RECORD_COLUMNS)
-            .orderBy("slot", "signature", "id"))
+    ev = _events(spark, data_dir, events, F.col("slot").between(start, end))
+    return ev.select(*RECORD_COLUMNS).orderBy("slot", "signature", "id")
 
 
 def events_by_name(spark: SparkSession, data_dir: str, event_name: str = DEFAULT_EVENT_NAME,
                    events: DataFrame | None = None) -> DataFrame:
     """Events with exactly this prefixed name, newest slot first."""
-    ev = _events(spark, data_dir, events)
-    return (ev.filter(F.col("event_name") == F.lit(event_name)).select(*RECORD_COLUMNS)
-            .orderBy(F.desc("slot"), "signature", "id"))
+    ev = _events(spark, data_dir, events, F.col("event_name") == F.lit(event_name))
+    return ev.select(*RECORD_COLUMNS).orderBy(F.desc("slot"), "signature", "id")
 
 
 def recent_events(spark: SparkSession, data_dir: str, n: int = 100, events: DataFrame | None = None) -> DataFrame:
     """The ``n`` newest events by timestamp (a top-k: Spark keeps n rows per task, then merges)."""
-    ev = _events(spark, data_dir, events)
+    ev = _matches(spark, data_dir, events)
     return (ev.select("id", "slot", "signature", "event_name", "timestamp")
             .orderBy(F.desc("timestamp"), "signature", "id").limit(n))
 
@@ -59,7 +74,7 @@ def recent_events(spark: SparkSession, data_dir: str, n: int = 100, events: Data
 def events_by_program(spark: SparkSession, data_dir: str, program_id: str = DEFAULT_PROGRAM,
                       n: int | None = 10, events: DataFrame | None = None) -> DataFrame:
     """One program's events by slot, the first ``n`` when given."""
-    ev = _events(spark, data_dir, events)
+    ev = _matches(spark, data_dir, events)
     out = (ev.filter(F.col("program_id") == F.lit(program_id))
            .select("id", "slot", "signature", "program_id", "event_name")
            .orderBy("slot", "signature", "id"))
@@ -114,17 +129,24 @@ def text_field_equals(path: str, text: str) -> Column:
 
 def filter_by_field(spark: SparkSession, data_dir: str, path: str = "amount", op: str = ">=",
                     value=100000, event_name: str | None = None, events: DataFrame | None = None) -> DataFrame:
-    """Decoded events whose payload field compares true; fallbacks never match."""
-    ev = _events(spark, data_dir, events).filter(F.col("decode_error").isNull())
-    if event_name is not None:
-        ev = ev.filter(F.col("event_name") == F.lit(event_name))
+    """Decoded events whose payload field compares true; fallbacks never match.
+
+    Only rows of catalog entries that declare the path's top-level field are decoded.
+    """
+    where = F.lit(True) if event_name is None else F.col("event_name") == F.lit(event_name)
+    if events is None:
+        inp = Inputs(spark, data_dir)
+        where = where & dec.entries_filter(_with_top_field(inp.entries, path.split(".")[0]))
+    ev = _events(spark, data_dir, events, where).filter(F.col("decode_error").isNull())
     return ev.filter(field_predicate(path, op, value)).select("id", "slot", "event_name", "data")
 
 
 def events_from_sender(spark: SparkSession, data_dir: str, key: str = DEFAULT_SENDER,
                        events: DataFrame | None = None) -> DataFrame:
-    """Decoded events whose top-level ``from`` equals ``key``."""
-    ev = _events(spark, data_dir, events).filter(F.col("decode_error").isNull())
+    """Decoded events whose top-level ``from`` equals ``key``; only entries declaring ``from`` are decoded."""
+    where = None if events is not None else dec.entries_filter(
+        _with_top_field(Inputs(spark, data_dir).entries, "from"))
+    ev = _events(spark, data_dir, events, where).filter(F.col("decode_error").isNull())
     return ev.filter(text_field_equals("from", key)).select("id", "slot", "event_name", "signature")
 
 
@@ -140,8 +162,7 @@ def _typed(inp: Inputs, name: str | None = None, event_name: str | None = None,
             groups.setdefault(dec.struct_type(e.fields, e.types).json(), []).append(e)
     if not groups:
         return None
-    decoded = inp.archive_events.filter(F.col("decode_error").isNull())
-    parts = [dec.typed_events(decoded, es, list(keep)) for es in groups.values()]
+    parts = [dec.typed_events(inp.archive_matches, es, list(keep)) for es in groups.values()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
@@ -206,7 +227,7 @@ def hot_payer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inp = Inputs(spark, data_dir)
     txns = inp.successful.withColumn("fee_payer", F.get("account_keys", 0))
-    ev = inp.index(txns, extra=("fee_payer",))
+    ev = identified_events(txns, inp.entries, ("fee_payer",))
     return ev.groupBy("fee_payer", "event_date").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("signature").alias("transactions"))
 
@@ -214,8 +235,8 @@ def hot_payer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def settlement_memo_search(spark: SparkSession, data_dir: str, term: str = DEFAULT_MEMO_TERM,
                            event_name: str = "pay_Settlement") -> DataFrame:
     """Decoded settlement events whose memo contains ``term`` under Unicode case folding."""
-    ev = Inputs(spark, data_dir).archive_events.filter(
-        (F.col("event_name") == event_name) & F.col("decode_error").isNull())
+    ev = Inputs(spark, data_dir).archive_events_where(F.col("event_name") == event_name).filter(
+        F.col("decode_error").isNull())
     memo = F.variant_get(F.try_parse_json("data"), "$.memo", "string")
     folded = term.casefold()
 
@@ -229,13 +250,13 @@ def settlement_memo_search(spark: SparkSession, data_dir: str, term: str = DEFAU
 
 def first_event_per_signature(spark: SparkSession, data_dir: str) -> DataFrame:
     """One event per transaction (the lowest event index), as a store unique on signature keeps."""
-    return first_per_sig(Inputs(spark, data_dir).archive_events)
+    return first_per_sig(Inputs(spark, data_dir).archive_matches)
 
 
 def events_exist(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each listed signature, whether any stored event has it."""
     inp = Inputs(spark, data_dir)
-    return exist(inp.listing, inp.archive_events)
+    return exist(inp.listing, inp.archive_matches)
 
 
 def write_events(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

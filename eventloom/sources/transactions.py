@@ -68,9 +68,18 @@ def earliest_per_signature(txns: DataFrame, columns: list[str]) -> DataFrame:
             .select("signature", *[F.col("r")[c].alias(c) for c in columns if c != "signature"]))
 
 
-def successful_transactions(txns: DataFrame) -> DataFrame:
-    """Usable responses that did not fail, one per signature (earliest received)."""
-    cols = ["signature", "slot", "block_time", "logs", "account_keys", "commitment", "received_at"]
+SUCCESS_COLUMNS = ["signature", "slot", "block_time", "logs", "account_keys", "commitment", "received_at"]
+
+
+def successful_transactions(txns: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Usable responses that did not fail, one per signature (earliest received, then lowest slot,
+    then lowest block time, then the remaining columns).
+
+    ``columns`` (a subset of the full list, kept in its order) narrows the rows
+    carried through the deduplication; because the ordering starts with the
+    same columns, the chosen response agrees with the full form on them.
+    """
+    cols = [c for c in SUCCESS_COLUMNS if columns is None or c in columns or c in ("signature", "received_at")]
     ok = usable(txns).filter(F.col("err").isNull())
     return earliest_per_signature(ok, cols).select(*cols)
 
