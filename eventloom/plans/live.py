@@ -17,8 +17,6 @@ from ..operators.store import dedup_events, merge_sources, new_events as insert_
 from ..sources.transactions import earliest_per_signature
 from .inputs import Inputs
 
-LIVE_COLUMNS = ["id", "slot", "signature", "event_name", "data", "timestamp", "program_id",
-                "log_index", "event_index", "decode_error", "event_date"]
 
 
 def successful_notices(inp: Inputs) -> DataFrame:

@@ -16,8 +16,6 @@ from pyspark.sql.utils import AnalysisException
 from ..functions.columns import rfc3339
 from ..operators.store import dedup_events, new_events
 
-STORED_COLUMNS = ["id", "slot", "signature", "event_name", "data", "timestamp", "program_id",
-                  "discriminator", "log_index", "event_index", "body", "decode_error", "event_date"]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -94,6 +92,12 @@ def write_topics(messages: DataFrame, target: str) -> None:
     messages.write.mode("append").partitionBy("topic").json(target)
 
 
+def write_topics_kafka(messages: DataFrame, servers: str) -> None:
+    """Publishes ``topic, key, value`` messages to a broker (needs the Kafka sink on the classpath)."""
+    (messages.select("topic", "key", "value").write.format("kafka")
+     .option("kafka.bootstrap.servers", servers).save())
+
+
 def relational_rows(events: DataFrame) -> DataFrame:
     """The six-column relational layout with a 32-byte binary id."""
     return events.select(F.unhex("id").alias("id"), "slot", "signature", "event_name", "data", "timestamp")

@@ -96,3 +96,30 @@ def at_commitment(txns: DataFrame, level: str = DEFAULT_COMMITMENT) -> DataFrame
     """Responses at or above a commitment level; null and unknown commitments are dropped."""
     keep = commitment_levels_from(level)
     return txns.filter(F.lower(strip_space(F.col("commitment"))).isin(keep))
+
+
+# Schema of node ``getTransaction`` responses (JSON encoding) as landed one per line,
+# with the landing process's own ``received_at`` and ``commitment``.
+RPC_RESPONSE_SCHEMA = (
+    "slot bigint, blockTime bigint, received_at timestamp, commitment string, "
+    "meta struct<err string, fee bigint, logMessages array<string>>, "
+    "transaction struct<signatures array<string>, message struct<accountKeys array<string>>>, "
+    "encoding string")
+
+
+def archive_from_rpc_json(spark, path: str) -> DataFrame:
+    """Landed JSON-lines transaction responses in the archive's shape (``txn_archive`` columns).
+
+    ``meta.err`` may be any JSON value in a response; it is kept as its JSON
+    text. ``encoding`` defaults to json when the landing process did not record it.
+    """
+    raw = spark.read.schema(RPC_RESPONSE_SCHEMA).json(path)
+    sigs = F.col("transaction.signatures")
+    return raw.select(
+        F.get(sigs, 0).alias("signature"), "slot", F.col("blockTime").alias("block_time"),
+        F.get(F.col("transaction.message.accountKeys"), 0).alias("fee_payer"), "commitment", "received_at",
+        F.when(F.col("meta").isNotNull(), F.struct(
+            F.col("meta.err").alias("err"), F.col("meta.fee").alias("fee"),
+            F.col("meta.logMessages").alias("log_messages"))).alias("meta"),
+        F.struct(sigs.alias("signatures"), F.col("transaction.message.accountKeys").alias("account_keys"),
+                 F.coalesce(F.col("encoding"), F.lit("json")).alias("encoding")).alias("transaction"))

@@ -124,3 +124,20 @@ def test_memo_search_uses_case_folding(spark, small_dir):
     assert {r.id for r in got} == {r.id for r in plain}
     for r in got:
         assert "strasse" in r.memo.casefold()
+
+
+def test_archive_from_rpc_json(spark, scratch):
+    from eventloom.sources.transactions import archive_from_rpc_json, read_transactions
+    # Made-up node responses: one success, one failure with a structured error and no signatures.
+    rows = [{"slot": 5, "blockTime": 1772409600, "received_at": "2026-03-02T00:00:01Z", "commitment": "confirmed",
+             "meta": {"err": None, "fee": 5000, "logMessages": ["Program log: x"]},
+             "transaction": {"signatures": ["s1"], "message": {"accountKeys": ["payer", "prog"]}}},
+            {"slot": 6, "blockTime": None, "received_at": "2026-03-02T00:00:02Z", "commitment": "finalized",
+             "meta": {"err": {"InstructionError": [0, "Custom"]}, "fee": 5000, "logMessages": []},
+             "transaction": {"signatures": [], "message": {"accountKeys": ["payer"]}}}]
+    with open(f"{scratch}/a.json", "w") as f:
+        f.write("\n".join(json.dumps(r) for r in rows))
+    got = sorted(read_transactions(archive_from_rpc_json(spark, scratch)).collect(), key=lambda r: r.slot)
+    assert (got[0].signature, got[0].account_keys, got[0].reject_reason) == ("s1", ["payer", "prog"], None)
+    assert got[1].signature is None and json.loads(got[1].err) == {"InstructionError": [0, "Custom"]}
+    assert got[1].reject_reason is None
