@@ -47,7 +47,11 @@ def pending_signatures(listing: DataFrame, done: DataFrame) -> DataFrame:
 
 
 def lookup_transactions(signatures: DataFrame, responses: DataFrame) -> DataFrame:
-    """For each signature that has a response, the earliest-received one; misses are skipped."""
+    """For each signature that has a response, the earliest-received one; misses are skipped.
+
+    Responses are restricted to the wanted signatures before they are
+    deduplicated, so the work follows the selection, not the whole archive.
+    """
     cols = ["signature", "slot", "block_time", "err", "logs", "account_keys", "commitment", "received_at"]
-    first = earliest_per_signature(responses, cols)
-    return first.join(signatures.select("signature").distinct(), "signature", "left_semi")
+    wanted = responses.join(signatures.select("signature").distinct(), "signature", "left_semi")
+    return earliest_per_signature(wanted, cols)
