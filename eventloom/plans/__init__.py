@@ -1 +1 @@
-"""plans"""
+"""Query plans: one ``(spark, data_dir) -> DataFrame`` function per query, composing the operators."""

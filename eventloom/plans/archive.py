@@ -97,7 +97,8 @@ def with_event_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each matched event's body decoded to JSON, failures as fallback objects."""
-    return Inputs(spark, data_dir).events_with("signature", "log_index", "program_id", "data", "decode_error")
+    return Inputs(spark, data_dir).archive_events.select("signature", "log_index", "program_id", "data",
+                                                         "decode_error")
 
 
 def with_decode_fallback(spark: SparkSession, data_dir: str) -> DataFrame:

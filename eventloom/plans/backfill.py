@@ -48,10 +48,6 @@ def lookup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return bf.lookup_transactions(inp.listing, inp.usable).select("signature", "slot", "err", "received_at")
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    return files.read_stored(spark, path)
-
-
 def run_backfill(inp: Inputs, store: str, limit: int = bf.DEFAULT_LIMIT,
                  commitment: str = tx.DEFAULT_COMMITMENT) -> DataFrame:
     """One backfill run into ``store``; returns the event rows it added."""
@@ -66,7 +62,7 @@ def run_backfill(inp: Inputs, store: str, limit: int = bf.DEFAULT_LIMIT,
     listing = inp.listing.join(F.broadcast(deployed), "program_id", "left_semi")
     selected = bf.latest_signatures(listing, limit).checkpoint(eager=True)
 
-    done = _read_or_none(spark, f"{store}/processed")
+    done = files.read_stored(spark, f"{store}/processed")
     todo = selected.select("signature").distinct()
     if done is not None:
         todo = todo.join(done.select("signature"), "signature", "left_anti")

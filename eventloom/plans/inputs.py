@@ -99,9 +99,6 @@ class Inputs:
         """Decoded event rows that satisfy ``condition`` on undecoded columns, filtered before decoding."""
         return decode_identified(self.archive_matches.filter(condition), self.entries)
 
-    def events_with(self, *cols: str) -> DataFrame:
-        return self.archive_events.select(*cols)
-
     @cached_property
     def notices(self) -> DataFrame:
         return self.table("log_notices")

@@ -1 +1 @@
-"""sinks"""
+"""Writers: the event table, quarantine, documents, topic messages, relational layout."""
