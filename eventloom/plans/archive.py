@@ -11,6 +11,7 @@ from ..session import run_dir
 from ..sinks.files import write_quarantine
 from ..sources import transactions as tx
 from .inputs import Inputs
+from .maintenance import index_archive
 from .schemas import REGISTRY_CTE
 
 
@@ -106,9 +107,13 @@ def with_decode_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_events(spark, data_dir).filter(F.col("decode_error").isNotNull())
 
 
-def index_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole indexing transform over the archive: one decoded, identified row per event id."""
-    return Inputs(spark, data_dir).archive_events
+def index_events(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The whole indexing job over the archive: one decoded, identified row per event id.
+
+    Writes the event table and the table of dropped responses and payloads into
+    ``store`` (a fresh folder by default) and returns the rows it stored.
+    """
+    return index_archive(Inputs(spark, data_dir), store or run_dir(spark, "index"))
 
 
 def reject_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,8 +31,8 @@ def redecode_events(spark: SparkSession, data_dir: str, events: DataFrame | None
 
 
 def index_archive(inp: Inputs, store: str) -> DataFrame:
-    """Indexes the archive into ``store/events`` and lists dropped responses and payloads in
-    ``store/rejects``; returns the rows added."""
+    """Indexes the archive into ``store/events`` (insert-if-absent) and lists dropped responses and
+    payloads in ``store/rejects``; returns the rows added."""
     rejects = pl.response_rejects(inp.txns).unionByName(pl.payload_rejects(inp.successful, inp.checked_catalog()))
     rejects.dropDuplicates(["signature", "log_index", "reason"]).write.mode("append").parquet(f"{store}/rejects")
     return files.write_events(inp.spark, inp.archive_events, f"{store}/events")
