@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 DEFAULT_MAX_RECONNECTS = 10
 DEFAULT_MAX_FAILURE_RATE = 0.5
@@ -96,3 +97,25 @@ def counts_map(events: DataFrame, key: str) -> DataFrame:
     """One row holding ``map<key, count>``; the grouped counts are small (one per program or name)."""
     per = events.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col(key).isNotNull())
     return per.agg(F.map_from_entries(F.collect_list(F.struct(F.col(key), F.col("n")))).alias("m"))
+
+
+def event_gaps(events: DataFrame, min_gap: int) -> DataFrame:
+    """Per program, runs of more than ``min_gap`` consecutive slots with no event.
+
+    Slots are first reduced to (program, slot // min_gap) buckets with their
+    lowest and highest event slot, a partial aggregate. A gap longer than
+    ``min_gap`` cannot lie inside one bucket, so it is always between the last
+    slot of one non-empty bucket and the first slot of the next: the window
+    over each program's buckets (at most span / min_gap rows) finds every gap
+    exactly, however many events one program has.
+    """
+    if min_gap < 1:
+        raise ValueError("min_gap must be at least 1")
+    buckets = events.groupBy("program_id", F.floor(F.col("slot") / min_gap).alias("bucket")).agg(
+        F.min("slot").alias("lo"), F.max("slot").alias("hi"))
+    order = Window.partitionBy("program_id").orderBy("bucket")
+    prev = buckets.withColumn("prev_hi", F.lag("hi").over(order))
+    gap = F.col("lo") - F.col("prev_hi") - 1
+    return prev.filter(gap > min_gap).select(
+        "program_id", (F.col("prev_hi") + 1).alias("first_missing_slot"),
+        (F.col("lo") - 1).alias("last_missing_slot"), gap.alias("slots"))

@@ -190,3 +190,9 @@ WITH per AS (
 SELECT first.s AS subscription, count(*) AS signatures, count_if(deliveries > 1) AS redelivered,
        coalesce(max(epoch_us(last) - epoch_us(first.r)) / 1e6, 0.0) AS max_delay_seconds
 FROM per GROUP BY first.s"""
+
+
+def event_gaps(spark: SparkSession, data_dir: str, min_gap: int = 2000) -> DataFrame:
+    """Per program, slot runs longer than ``min_gap`` (default 2000 slots, about 13 minutes) without
+    any indexed event: outage candidates to re-check with a backfill."""
+    return m.event_gaps(Inputs(spark, data_dir).archive_matches, min_gap)

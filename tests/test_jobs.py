@@ -141,3 +141,22 @@ def test_archive_from_rpc_json(spark, scratch):
     assert (got[0].signature, got[0].account_keys, got[0].reject_reason) == ("s1", ["payer", "prog"], None)
     assert got[1].signature is None and json.loads(got[1].err) == {"InstructionError": [0, "Custom"]}
     assert got[1].reject_reason is None
+
+
+def test_event_gaps_match_brute_force(spark):
+    import random
+    random.seed(7)
+    slots = {"hot": sorted(random.sample(range(0, 100000), 3000)) + list(range(200000, 200050)),
+             "cold": [5, 6, 7000, 7001, 20000]}
+    rows = [(p, s) for p, ss in slots.items() for s in ss] + [("hot", 5)] * 200
+    ev = spark.createDataFrame(rows, "program_id string, slot bigint")
+    for gap in (1, 50, 999, 5000):
+        got = {(r.program_id, r.first_missing_slot, r.last_missing_slot, r.slots)
+               for r in m.event_gaps(ev, gap).collect()}
+        expected = set()
+        for p, ss in slots.items():
+            ss = sorted(set(ss + ([5] if p == "hot" else [])))
+            for a, b in zip(ss, ss[1:]):
+                if b - a - 1 > gap:
+                    expected.add((p, a + 1, b - 1, b - a - 1))
+        assert got == expected, gap
