@@ -71,7 +71,7 @@ def run_backfill(inp: Inputs, store: str, limit: int = bf.DEFAULT_LIMIT,
 
     events = inp.index(found.filter(F.col("err").isNull()))
     events = events.join(selected.select("program_id", "signature"), ["program_id", "signature"], "left_semi")
-    added = files.write_events(spark, events, f"{store}/events")
+    added = files.write_events(spark, events, f"{store}/events", unique_ids=True)
 
     found.select("signature", F.col("err").isNotNull().alias("failed"), "received_at") \
         .write.mode("append").parquet(f"{store}/processed")

@@ -35,7 +35,7 @@ def index_archive(inp: Inputs, store: str) -> DataFrame:
     payloads in ``store/rejects``; returns the rows added."""
     rejects = pl.response_rejects(inp.txns).unionByName(pl.payload_rejects(inp.successful, inp.checked_catalog()))
     rejects.dropDuplicates(["signature", "log_index", "reason"]).write.mode("append").parquet(f"{store}/rejects")
-    return files.write_events(inp.spark, inp.archive_events, f"{store}/events")
+    return files.write_events(inp.spark, inp.archive_events, f"{store}/events", unique_ids=True)
 
 
 def rebuild_event_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -51,6 +51,6 @@ def rebuild_event_table(spark: SparkSession, data_dir: str, target: str | None =
     live = live_events(inp)
     archive_ids = inp.archive_events.select("id")
     merged = inp.archive_events.unionByName(live.join(archive_ids, "id", "left_anti"))
-    files.write_events(spark, merged, table)
+    files.write_events(spark, merged, table, unique_ids=True)
     return spark.read.parquet(table)
 

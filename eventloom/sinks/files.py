@@ -43,15 +43,20 @@ def append_events(events: DataFrame, table: str, order_column: str = "slot") ->
 
 
 def write_events(spark: SparkSession, events: DataFrame, table: str,
-                 arrival: str | None = None) -> DataFrame:
+                 arrival: str | None = None, unique_ids: bool = False) -> DataFrame:
     """Insert-if-absent into the event table (created when absent).
 
-    Incoming rows are deduplicated on id (earliest ``arrival`` when given),
-    compared with every stored id, and only unseen ids are appended; stored rows
-    are never changed. Returns the rows this call added, materialised as a
-    checkpoint so that the result does not change once the table has grown.
+    Incoming rows are deduplicated on id (earliest ``arrival`` when given;
+    skipped when the caller guarantees ``unique_ids``, as the indexing
+    transform does for deduplicated transactions), compared with every stored
+    id, and only unseen ids are appended; stored rows are never changed.
+    Returns the rows this call added, materialised as a checkpoint so that the
+    result does not change once the table has grown.
     """
-    rows = dedup_events(events, arrival) if arrival else events.dropDuplicates(["id"])
+    if unique_ids:
+        rows = events
+    else:
+        rows = dedup_events(events, arrival) if arrival else events.dropDuplicates(["id"])
     stored = read_stored(spark, table)
     if stored is not None:
         rows = new_events(rows, stored.select("id"))
