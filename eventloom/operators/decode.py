@@ -10,7 +10,6 @@ from __future__ import annotations
 import hashlib
 import json
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,25 +43,26 @@ def _decoders(fingerprint: str, spec: list, style: str) -> dict:
 
 
 def decode_udf(entries: list[CatalogEntry]):
-    """UDF ``(program_id, discriminator, body) -> struct<data, decode_error>``.
+    """UDF ``(program_id, discriminator, body) -> struct<data, decode_error>`` over Arrow batches.
 
-    It is marked non-deterministic so that Catalyst evaluates it once per row
-    and never re-runs it for a filter on its output.
+    It works on Arrow arrays directly (no pandas conversion) and is marked
+    non-deterministic so that Catalyst evaluates it once per row and never
+    re-runs it for a filter on its output.
     """
     fingerprint, spec = _spec(entries)
 
-    @F.pandas_udf(DECODED)
-    def decode(program_id: pd.Series, discriminator: pd.Series, body: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf(DECODED)
+    def decode(program_id: pa.Array, discriminator: pa.Array, body: pa.Array) -> pa.Array:
         decoders = _decoders(fingerprint, spec, "json")
         data, errors = [], []
-        for pid, disc, raw in zip(program_id, discriminator, body):
+        for pid, disc, raw in zip(program_id.to_pylist(), discriminator.to_pylist(), body.to_pylist()):
             fn = decoders.get((pid, disc))
             if fn is None or raw is None:
                 data.append(None)
                 errors.append(None if fn is None else "missing body")
                 continue
             try:
-                data.append(borsh.to_json_text(fn(bytes(raw))))
+                data.append(borsh.to_json_text(fn(raw)))
                 errors.append(None)
             except borsh.DecodeError as e:
                 data.append(None)
@@ -70,7 +70,8 @@ def decode_udf(entries: list[CatalogEntry]):
             except Exception as e:  # any other failure of one row becomes its fallback
                 data.append(None)
                 errors.append(ERROR_PREFIX + f"{type(e).__name__}: {e}")
-        return pd.DataFrame({"data": data, "decode_error": errors})
+        return pa.StructArray.from_arrays([pa.array(data, pa.string()), pa.array(errors, pa.string())],
+                                          names=["data", "decode_error"])
 
     return decode.asNondeterministic()
 
