@@ -42,6 +42,16 @@ def append_events(events: DataFrame, table: str, order_column: str = "slot") ->
      .write.mode("append").partitionBy("event_date").parquet(table))
 
 
+def write_events_batch(events: DataFrame, table: str, batch_id: int, order_column: str = "slot") -> None:
+    """Writes one micro-batch's rows as ``event_date=.../batch_id=...`` partitions, replacing only
+    those partitions, so writing the same batch again leaves one copy."""
+    (events.withColumn("batch_id", F.lit(batch_id).cast("long"))
+     .repartitionByRange("event_date", order_column)
+     .sortWithinPartitions("event_date", order_column)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("event_date", "batch_id").parquet(table))
+
+
 def write_events(spark: SparkSession, events: DataFrame, table: str,
                  arrival: str | None = None, unique_ids: bool = False) -> DataFrame:
     """Insert-if-absent into the event table (created when absent).
