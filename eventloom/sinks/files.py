@@ -52,25 +52,38 @@ def write_events_batch(events: DataFrame, table: str, batch_id: int, order_colum
      .partitionBy("event_date", "batch_id").parquet(table))
 
 
+# Most incoming ids that are broadcast to probe the stored table without a shuffle
+# (about 100 MB of 64-character ids); larger inputs use a shuffled anti-join.
+BROADCAST_ID_LIMIT = 1_000_000
+
+
 def write_events(spark: SparkSession, events: DataFrame, table: str,
                  arrival: str | None = None, unique_ids: bool = False) -> DataFrame:
     """Insert-if-absent into the event table (created when absent).
 
     Incoming rows are deduplicated on id (earliest ``arrival`` when given;
     skipped when the caller guarantees ``unique_ids``, as the indexing
-    transform does for deduplicated transactions), compared with every stored
-    id, and only unseen ids are appended; stored rows are never changed.
-    Returns the rows this call added, materialised as a checkpoint so that the
-    result does not change once the table has grown.
+    transform does for deduplicated transactions) and materialised once as a
+    checkpoint. Against an existing table, a small input (at most
+    ``BROADCAST_ID_LIMIT`` rows) broadcasts its ids into a map-only scan of the
+    stored ids, so the stored table is never shuffled; a larger input uses a
+    shuffled anti-join on id. Only unseen ids are appended; stored rows are
+    never changed. Returns the rows this call added, which do not change once
+    the table has grown.
     """
     if unique_ids:
         rows = events
     else:
         rows = dedup_events(events, arrival) if arrival else events.dropDuplicates(["id"])
+    incoming = rows.checkpoint(eager=True)
     stored = read_stored(spark, table)
-    if stored is not None:
-        rows = new_events(rows, stored.select("id"))
-    added = rows.checkpoint(eager=True)
+    if stored is None:
+        added = incoming
+    elif incoming.count() <= BROADCAST_ID_LIMIT:
+        present = stored.select("id").join(F.broadcast(incoming.select("id")), "id", "left_semi")
+        added = incoming.join(present, "id", "left_anti").checkpoint(eager=True)
+    else:
+        added = new_events(incoming, stored.select("id")).checkpoint(eager=True)
     append_events(added, table)
     return added
 
