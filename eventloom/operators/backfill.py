@@ -21,18 +21,27 @@ def deployed_programs(registry: DataFrame, accounts: DataFrame) -> DataFrame:
         "program_id", status.alias("status"))
 
 
+# Buckets of the first ranking level: each takes the rows of every SPREAD-th partition.
+SPREAD = 256
+
+
 def latest_signatures(listing: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """The ``limit`` latest listed signatures per program (slot descending, then signature).
 
-    Repeated listings collapse first. The rank filter plans as a
-    ``WindowGroupLimit`` before the shuffle (up to
-    ``spark.sql.optimizer.windowGroupLimitThreshold`` rows per group), so a
-    program listing a third of all rows still sends only ``limit`` rows per
-    task to the window.
+    Repeated listings collapse first (a shuffle on program and signature, which
+    spreads every program over all partitions). Ranking then runs in two exact
+    levels: within (program, partition bucket), keeping ``limit`` rows each,
+    then within the program over those survivors (at most ``SPREAD`` x
+    ``limit`` rows). A program that lists a third of all rows is thus ranked by
+    many tasks, and each level's rank filter also plans a partial
+    ``WindowGroupLimit`` before its shuffle.
     """
     listed = listing.groupBy("program_id", "signature").agg(F.max("slot").alias("slot"))
-    order = Window.partitionBy("program_id").orderBy(F.desc("slot"), F.asc("signature"))
-    ranked = listed.withColumn("rank", F.row_number().over(order))
+    order = [F.desc("slot"), F.asc("signature")]
+    spread = listed.withColumn("_bucket", F.spark_partition_id() % SPREAD)
+    first = (spread.withColumn("_r", F.row_number().over(Window.partitionBy("program_id", "_bucket").orderBy(*order)))
+             .filter(F.col("_r") <= limit))
+    ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy("program_id").orderBy(*order)))
     return ranked.filter(F.col("rank") <= limit).select("program_id", "signature", "slot", "rank")
 
 

@@ -172,3 +172,22 @@ def test_insert_if_absent_paths_agree(spark, small_dir, scratch, monkeypatch):
         added = files.write_events(spark, rows, table)
         assert added.count() == rows.count() - half.count()
         assert spark.read.parquet(table).select("id").distinct().count() == rows.count()
+
+
+def test_latest_signatures_exact_under_skew(spark):
+    import random
+    from eventloom.operators.backfill import latest_signatures
+    random.seed(3)
+    rows = [("hot", f"s{i:05d}", random.randrange(500)) for i in range(6000)]
+    rows += [("cold", f"c{i}", i) for i in range(7)] + rows[:300]  # repeated listings
+    df = spark.createDataFrame(rows, "program_id string, signature string, slot bigint").repartition(40)
+    got = [(r.program_id, r.signature, r.slot, r.rank) for r in latest_signatures(df, 25).collect()]
+    expected = []
+    for p in ("hot", "cold"):
+        best = {}
+        for pid, sig, slot in rows:
+            if pid == p:
+                best[sig] = max(slot, best.get(sig, slot))
+        ordered = sorted(best.items(), key=lambda kv: (-kv[1], kv[0]))[:25]
+        expected += [(p, sig, slot, i + 1) for i, (sig, slot) in enumerate(ordered)]
+    assert sorted(got) == sorted(expected)
