@@ -2,7 +2,8 @@
 
 ``run_backfill`` keeps its state in one store folder: ``events`` (the event
 table), ``processed`` (signatures already read, failed ones included),
-``rejects`` (registered programs without an account) and ``summary``. Events
+``rejects`` (registered programs without an account) and ``summaries`` (one
+folder per run). Events
 are appended before signatures are recorded as processed, so a job that dies
 between the two leaves those signatures pending and the rerun's
 insert-if-absent adds nothing twice.
@@ -10,6 +11,8 @@ insert-if-absent adds nothing twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,8 +52,12 @@ def lookup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_backfill(inp: Inputs, store: str, limit: int = bf.DEFAULT_LIMIT,
-                 commitment: str = tx.DEFAULT_COMMITMENT) -> DataFrame:
-    """One backfill run into ``store``; returns the event rows it added."""
+                 commitment: str = tx.DEFAULT_COMMITMENT, summary_path: str | None = None) -> DataFrame:
+    """One backfill run into ``store``; returns the event rows it added.
+
+    The run's summary goes to ``summary_path``, by default a new folder under
+    ``store/summaries``, so earlier runs' summaries are kept.
+    """
     spark = inp.spark
     levels = tx.commitment_levels_from(commitment)
     status = bf.deployed_programs(inp.registry, inp.table("program_accounts")).checkpoint(eager=True)
@@ -76,7 +83,7 @@ def run_backfill(inp: Inputs, store: str, limit: int = bf.DEFAULT_LIMIT,
     found.select("signature", F.col("err").isNotNull().alias("failed"), "received_at") \
         .write.mode("append").parquet(f"{store}/processed")
     summary = backfill_summary_of(deployed, selected, found, added)
-    summary.write.mode("overwrite").parquet(f"{store}/summary")
+    summary.write.parquet(summary_path or f"{store}/summaries/{uuid.uuid4().hex}")
     return added
 
 
@@ -109,10 +116,11 @@ def backfill(spark: SparkSession, data_dir: str, store: str | None = None,
 
 
 def backfill_summary(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Summary of one backfill run on empty storage."""
+    """Summary of one backfill run (on empty storage unless ``store`` already holds a run)."""
     target = store or run_dir(spark, "backfill")
-    run_backfill(Inputs(spark, data_dir), target)
-    return spark.read.parquet(f"{target}/summary")
+    path = f"{target}/summaries/{uuid.uuid4().hex}"
+    run_backfill(Inputs(spark, data_dir), target, summary_path=path)
+    return spark.read.parquet(path)
 
 
 # Reference SQL (DuckDB, tables as views named like the input tables).

@@ -33,9 +33,10 @@ def test_backfill_rerun_adds_nothing(spark, small_dir, scratch):
     store = f"{scratch}/store"
     added = backfill.run_backfill(inp, store).count()
     assert added > 0
-    assert backfill.run_backfill(Inputs(spark, small_dir), store).count() == 0
+    second = f"{scratch}/second-summary"
+    assert backfill.run_backfill(Inputs(spark, small_dir), store, summary_path=second).count() == 0
     assert spark.read.parquet(f"{store}/events").count() == added
-    summary = {r.program_id: r for r in spark.read.parquet(f"{store}/summary").collect()}
+    summary = {r.program_id: r for r in spark.read.parquet(second).collect()}
     assert None in summary
     # A second run finds every selected signature processed.
     assert summary[None].processed == 0 and summary[None].events == 0
