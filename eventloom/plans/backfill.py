@@ -76,7 +76,10 @@ def run_backfill(inp: Inputs, store: str, limit: int = bf.DEFAULT_LIMIT,
     responses = tx.at_commitment(inp.usable, levels[0])
     found = bf.lookup_transactions(todo, responses).checkpoint(eager=True)
 
-    events = inp.index(found.filter(F.col("err").isNull()))
+    # The index's own rows for these transactions: all of their responses, restricted before the
+    # per-signature choice, so the work follows the selection and the rows equal the index's.
+    read = inp.txns.join(found.select("signature"), "signature", "left_semi")
+    events = inp.index(tx.successful_transactions(read))
     events = events.join(selected.select("program_id", "signature"), ["program_id", "signature"], "left_semi")
     added = files.write_events(spark, events, f"{store}/events", unique_ids=True)
 

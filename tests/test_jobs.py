@@ -46,9 +46,11 @@ def test_backfill_rerun_adds_nothing(spark, small_dir, scratch):
 
 def test_backfill_events_are_index_rows_of_listed_programs(spark, small_dir, scratch):
     inp = Inputs(spark, small_dir)
-    added = backfill.run_backfill(inp, f"{scratch}/s").select("id", "program_id", "signature")
-    index = inp.archive_events.select("id")
-    assert added.join(index, "id", "left_anti").count() == 0
+    cols = ["id", "slot", "signature", "event_name", "data", "timestamp", "program_id", "event_index",
+            "decode_error", "event_date"]
+    added = backfill.run_backfill(inp, f"{scratch}/s").select(*cols)
+    assert added.count() > 0
+    assert added.exceptAll(inp.archive_events.select(*cols)).count() == 0
     listed = inp.listing.select("program_id", "signature").distinct()
     assert added.join(listed, ["program_id", "signature"], "left_anti").count() == 0
 
