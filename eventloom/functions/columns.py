@@ -14,8 +14,10 @@ LOOSE_DATA_PREFIX = "Program data:"
 # bits are zero. Character-class repetition keeps the Java matcher iterative
 # on payloads of any length.
 STRICT_BASE64 = r"^[A-Za-z0-9+/]*(?:[A-Za-z0-9+/]{2}[AEIMQUYcgkosw048]=|[A-Za-z0-9+/][AQgw]==)?\z"
-# Unicode white space at either end of a text.
-EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: U+0009-U+000D, U+0020, U+0085, U+00A0, U+1680,
+# U+2000-U+200A, U+2028, U+2029, U+202F, U+205F, U+3000.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
 # Owner of accounts that are not deployed programs (the System Program).
 SYSTEM_PROGRAM = "11111111111111111111111111111111"
 # Range of epoch seconds that map to a calendar time (years 1 to 9999).
@@ -24,8 +26,8 @@ MAX_EPOCH_SECONDS = 253402300799
 
 
 def strip_space(c: Column) -> Column:
-    """``c`` without leading and trailing Unicode white space (``trim`` keeps tabs)."""
-    return F.regexp_replace(c, EDGE_SPACE, "")
+    """``c`` without leading and trailing Unicode white space (plain ``trim`` only removes spaces)."""
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def payload_text(line: Column) -> Column:
@@ -37,10 +39,14 @@ def is_strict_base64(text: Column) -> Column:
     return (F.length(text) % 4 == 0) & text.rlike(STRICT_BASE64)
 
 
+def decoded_payload(text: Column) -> Column:
+    """Bytes of trimmed payload text that is strict base64; null otherwise."""
+    return F.when(is_strict_base64(text), F.unbase64(text))
+
+
 def payload_bytes(line: Column) -> Column:
     """Decoded payload of a valid payload line; null for any other line."""
-    text = payload_text(line)
-    return F.when(is_strict_base64(text), F.unbase64(text))
+    return decoded_payload(payload_text(line))
 
 
 def discriminator_hex(payload: Column) -> Column:

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import (body_of, discriminator_hex, event_id, event_time, payload_bytes,
-                                 utc_date)
+from ..functions.columns import (body_of, decoded_payload, discriminator_hex, event_id, event_time,
+                                 payload_text, utc_date)
 from .catalog import CatalogEntry
 from .decode import decode_events
 
@@ -58,9 +58,11 @@ def line_matches(logs: Column, entries: list[CatalogEntry]) -> Column:
     one element per (payload line, catalog entry with its discriminator), in log order then program order."""
     cmap = catalog_map(entries)
     none = F.array().cast(T.ArrayType(MATCH_TYPE))
+    # Lambdas get no common-subexpression elimination, so the trimmed payload text is
+    # bound once per line (as an array element) before it is checked and decoded.
+    texts = F.transform(F.coalesce(logs, F.array().cast("array<string>")), payload_text)
     payloads = F.filter(
-        F.transform(F.coalesce(logs, F.array().cast("array<string>")),
-                    lambda line, i: F.struct(i.alias("log_index"), payload_bytes(line).alias("payload"))),
+        F.transform(texts, lambda text, i: F.struct(i.alias("log_index"), decoded_payload(text).alias("payload"))),
         lambda p: F.length(p["payload"]) >= 8)
 
     def expand(p):
