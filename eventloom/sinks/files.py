@@ -35,11 +35,15 @@ def read_stored(spark: SparkSession, table: str) -> DataFrame | None:
         return None
 
 
+# Parquet bloom filters on the point-lookup keys, so id and signature lookups skip row groups.
+BLOOM_OPTIONS = {"parquet.bloom.filter.enabled#id": "true", "parquet.bloom.filter.enabled#signature": "true"}
+
+
 def append_events(events: DataFrame, table: str, order_column: str = "slot") -> None:
     """Appends rows as day partitions with slot order inside each file."""
     (events.repartitionByRange("event_date", order_column)
      .sortWithinPartitions("event_date", order_column)
-     .write.mode("append").partitionBy("event_date").parquet(table))
+     .write.mode("append").options(**BLOOM_OPTIONS).partitionBy("event_date").parquet(table))
 
 
 def write_events_batch(events: DataFrame, table: str, batch_id: int, order_column: str = "slot") -> None:
@@ -48,7 +52,7 @@ def write_events_batch(events: DataFrame, table: str, batch_id: int, order_colum
     (events.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .repartitionByRange("event_date", order_column)
      .sortWithinPartitions("event_date", order_column)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**BLOOM_OPTIONS)
      .partitionBy("event_date", "batch_id").parquet(table))
 
 
