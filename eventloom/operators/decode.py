@@ -76,6 +76,40 @@ def decode_udf(entries: list[CatalogEntry]):
     return decode.asNondeterministic()
 
 
+def error_udf(entries: list[CatalogEntry]):
+    """UDF ``(program_id, discriminator, body) -> decode_error`` that validates without building data.
+
+    It runs the same reads as the JSON decoder (so the same rows fail, with the
+    same messages) but skips key, byte and number text and JSON output.
+    """
+    fingerprint, spec = _spec(entries)
+
+    @F.arrow_udf(T.StringType())
+    def check(program_id: pa.Array, discriminator: pa.Array, body: pa.Array) -> pa.Array:
+        decoders = _decoders(fingerprint, spec, "check")
+        errors = []
+        for pid, disc, raw in zip(program_id.to_pylist(), discriminator.to_pylist(), body.to_pylist()):
+            fn = decoders.get((pid, disc))
+            if fn is None or raw is None:
+                errors.append(None if fn is None else "missing body")
+                continue
+            try:
+                fn(raw)
+                errors.append(None)
+            except borsh.DecodeError as e:
+                errors.append(ERROR_PREFIX + str(e))
+            except Exception as e:  # any other failure of one row counts as its decode error
+                errors.append(ERROR_PREFIX + f"{type(e).__name__}: {e}")
+        return pa.array(errors, pa.string())
+
+    return check.asNondeterministic()
+
+
+def with_decode_errors(events: DataFrame, entries: list[CatalogEntry]) -> DataFrame:
+    """Adds ``decode_error`` (null when the body decodes) without producing ``data``."""
+    return events.withColumn("decode_error", error_udf(entries)("program_id", "discriminator", "body"))
+
+
 def fallback_json(body: Column, decode_error: Column, name: Column, field_count: Column,
                   timestamp: Column) -> Column:
     """The stored object of an undecodable body: raw bytes as upper-case hex plus the error."""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import catalog as cat
+from ..operators.decode import with_decode_errors
 from ..operators.indexing import decode_identified, identified_events, index_transactions
 from ..shipping import ship_package
 from ..sources import idls, transactions
@@ -95,6 +96,11 @@ class Inputs:
         """Decoded event rows of the archive's successful transactions (one per id)."""
         return decode_identified(self.archive_matches, self.entries)
 
+    @cached_property
+    def archive_checked(self) -> DataFrame:
+        """Undecoded event rows with ``decode_error`` only, for counts of events and fallbacks."""
+        return with_decode_errors(self.archive_matches, self.entries)
+
     def archive_events_where(self, condition) -> DataFrame:
         """Decoded event rows that satisfy ``condition`` on undecoded columns, filtered before decoding."""
         return decode_identified(self.archive_matches.filter(condition), self.entries)

@@ -18,7 +18,7 @@ QUANTILE_ACCURACY = 10000
 
 def event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indexed events and fallbacks per program and event name."""
-    return m.event_counts(Inputs(spark, data_dir).archive_events)
+    return m.event_counts(Inputs(spark, data_dir).archive_checked)
 
 
 def event_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,18 +50,18 @@ def _rejects(inp: Inputs) -> DataFrame:
 def decode_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode failures: stored fallbacks per event name, dropped lines and payloads per reason."""
     inp = Inputs(spark, data_dir)
-    return m.decode_stats(inp.archive_events, _rejects(inp))
+    return m.decode_stats(inp.archive_checked, _rejects(inp))
 
 
 def metrics_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record of all figures, with the same record as JSON text.
 
-    The decoded events are aggregated once per (program, event name); totals,
+    The validated events are aggregated once per (program, event name); totals,
     both count maps, the time span and the fallback count are derived from that
     small aggregate, whose shuffle Spark reuses across the branches below.
     """
     inp = Inputs(spark, data_dir)
-    per = inp.archive_events.groupBy("program_id", "event_name").agg(
+    per = inp.archive_checked.groupBy("program_id", "event_name").agg(
         F.count(F.lit(1)).alias("n"), F.count("decode_error").alias("fallbacks"),
         F.min(F.unix_micros("timestamp")).alias("lo"), F.max(F.unix_micros("timestamp")).alias("hi"))
     totals = per.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_events"),

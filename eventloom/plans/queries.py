@@ -213,7 +213,7 @@ def transfer_volume_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_event_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and fallbacks per UTC day (the table's partition) and event name."""
-    ev = Inputs(spark, data_dir).archive_events
+    ev = Inputs(spark, data_dir).archive_checked
     return ev.groupBy("event_date", "event_name").agg(
         F.count(F.lit(1)).alias("events"), F.count("decode_error").alias("fallbacks"))
 

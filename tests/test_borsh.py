@@ -144,3 +144,18 @@ def test_arbitrary_bytes_never_raise_other_errors(body):
         borsh.compile_event(fields, [])(body)
     except borsh.DecodeError:
         pass
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.binary(max_size=80))
+def test_check_style_fails_exactly_like_json_style(body):
+    fields = [{"name": "k", "type": "pubkey"}, {"name": "b", "type": "bytes"}, {"name": "o", "type": "option<u64>"},
+              {"name": "s", "type": "string"}, {"name": "e", "type": {"defined": "SimpleEnum"}}]
+    outcome = []
+    for style in ("json", "check"):
+        try:
+            borsh.compile_event(fields, SIMPLE_ENUM, style)(body)
+            outcome.append(None)
+        except borsh.DecodeError as e:
+            outcome.append(str(e))
+    assert outcome[0] == outcome[1]
