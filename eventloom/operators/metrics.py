@@ -93,11 +93,6 @@ def decode_stats(events: DataFrame, rejects: DataFrame) -> DataFrame:
     return fallbacks.unionByName(drops)
 
 
-def counts_map(events: DataFrame, key: str) -> DataFrame:
-    """One row holding ``map<key, count>``; the grouped counts are small (one per program or name)."""
-    per = events.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col(key).isNotNull())
-    return per.agg(F.map_from_entries(F.collect_list(F.struct(F.col(key), F.col("n")))).alias("m"))
-
 
 def event_gaps(events: DataFrame, min_gap: int) -> DataFrame:
     """Per program, runs of more than ``min_gap`` consecutive slots with no event.

@@ -11,8 +11,6 @@ from ..functions.columns import strip_space
 COMMITMENT_LEVELS = ("processed", "confirmed", "finalized")
 DEFAULT_COMMITMENT = "confirmed"
 
-ENVELOPE_COLUMNS = ["signature", "slot", "block_time", "err", "logs", "account_keys",
-                    "commitment", "received_at"]
 
 
 def read_transactions(archive: DataFrame) -> DataFrame:
