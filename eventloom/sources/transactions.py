@@ -12,7 +12,6 @@ COMMITMENT_LEVELS = ("processed", "confirmed", "finalized")
 DEFAULT_COMMITMENT = "confirmed"
 
 
-
 def read_transactions(archive: DataFrame) -> DataFrame:
     """One envelope row per archived response, repeats kept, with the first reason it is unusable.
 
