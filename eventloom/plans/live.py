@@ -1,10 +1,9 @@
 """Batch views of live ingestion: the events live notices yield, and how they meet the archive.
 
 Live notices have no slot or block time, so live rows get slot 0 and, as event
-time, the earliest arrival among their transaction's notices. Redeliveries
-repeat a transaction's logs, so keeping the earliest notice per signature
-before indexing yields the same rows as indexing every notice and keeping the
-earliest row per id, at a fraction of the decoding work.
+time, the earliest arrival among their transaction's notices. Each event id is
+taken from the earliest notice that yields it; notices that repeat a logs list
+are collapsed before indexing, and decoding runs once per id.
 """
 
 from __future__ import annotations
@@ -12,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.indexing import identified_events, matched_events, with_event_id
-from ..operators.store import dedup_events, merge_sources, new_events as insert_if_absent
-from ..sources.transactions import earliest_per_signature
+from ..functions.columns import utc_date
+from ..operators.indexing import (MATCH_COLUMNS, decode_identified, identified_events, matched_events,
+                                  with_event_id)
+from ..operators.store import dedup_events, first_per_key, merge_sources, new_events as insert_if_absent
 from .inputs import Inputs
 
 
@@ -23,21 +23,36 @@ def successful_notices(inp: Inputs) -> DataFrame:
     return inp.notices.filter(F.col("err").isNull() & F.col("signature").isNotNull())
 
 
-def first_notices(inp: Inputs) -> DataFrame:
-    """The earliest successful notice per signature, shaped as a transaction without slot or block time."""
-    first = earliest_per_signature(successful_notices(inp), ["signature", "received_at", "logs"])
-    return first.select("signature", F.lit(None).cast("bigint").alias("slot"),
-                        F.lit(None).cast("bigint").alias("block_time"), "received_at", "logs")
+def notice_variants(inp: Inputs) -> DataFrame:
+    """Distinct (signature, logs) of successful notices with their earliest arrival, shaped as
+    transactions without slot or block time.
 
-
-def live_events(inp: Inputs) -> DataFrame:
-    """Decoded event rows of the live notices, one per id, as the live stream stores them."""
-    return inp.index(first_notices(inp))
+    Redeliveries usually repeat a transaction's logs, so this collapses them (map-side, before the
+    shuffle) while keeping any notice whose logs differ.
+    """
+    variants = successful_notices(inp).groupBy("signature", "logs").agg(F.min("received_at").alias("received_at"))
+    return variants.select("signature", F.lit(None).cast("bigint").alias("slot"),
+                           F.lit(None).cast("bigint").alias("block_time"), "received_at", "logs")
 
 
 def live_matches(inp: Inputs) -> DataFrame:
-    """The same rows without decoding, for queries that do not read ``data``."""
-    return identified_events(first_notices(inp), inp.entries)
+    """Undecoded live event rows, one per id, as the live stream stores them.
+
+    Each id comes from the earliest notice that yields it; its event time is
+    the earliest arrival among all successful notices of its signature.
+    """
+    candidates = identified_events(notice_variants(inp), inp.entries)
+    per_id = first_per_key(candidates, ["id"], ["timestamp"], candidates.columns)
+    first = successful_notices(inp).groupBy("signature").agg(F.min("received_at").alias("first_at"))
+    return (per_id.join(first, "signature")
+            .withColumn("timestamp", F.col("first_at"))
+            .withColumn("event_date", utc_date(F.col("timestamp")))
+            .select(*MATCH_COLUMNS))
+
+
+def live_events(inp: Inputs) -> DataFrame:
+    """Decoded live event rows, one per id (see ``live_matches``)."""
+    return decode_identified(live_matches(inp), inp.entries)
 
 
 def live_candidates(inp: Inputs) -> DataFrame:
