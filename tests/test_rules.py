@@ -31,6 +31,7 @@ def test_at_commitment_is_case_and_space_insensitive(spark):
 
 
 def test_invalid_identifiers(spark):
+    # Made-up keys and signatures built from counting bytes, plus malformed variants.
     key = base58.encode(bytes(range(1, 33)))
     sig = base58.encode(bytes(range(1, 65)))
     rows = [("program_id", key), ("program_id", "not-a-valid-pubkey"), ("program_id", sig),
