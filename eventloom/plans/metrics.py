@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import MAX_EPOCH_SECONDS, MIN_EPOCH_SECONDS
@@ -57,23 +57,32 @@ def metrics_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record of all figures, with the same record as JSON text.
 
     The validated events are aggregated once per (program, event name); totals,
-    both count maps, the time span and the fallback count are derived from that
-    small aggregate, whose shuffle Spark reuses across the branches below.
+    both count maps, the time span and the fallback count are then derived from
+    that catalog-sized result in one further aggregate, so the events are
+    validated in a single pass.
     """
     inp = Inputs(spark, data_dir)
     per = inp.archive_checked.groupBy("program_id", "event_name").agg(
         F.count(F.lit(1)).alias("n"), F.count("decode_error").alias("fallbacks"),
         F.min(F.unix_micros("timestamp")).alias("lo"), F.max(F.unix_micros("timestamp")).alias("hi"))
-    totals = per.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_events"),
-                     F.coalesce(F.sum("fallbacks"), F.lit(0)).cast("bigint").alias("fallbacks"),
-                     F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-    span = F.coalesce((F.col("hi") - F.col("lo")) / F.lit(1e6), F.lit(0.0))
-    totals = totals.select("total_events", "fallbacks", F.when(span > 0, F.col("total_events") / span)
-                           .otherwise(F.lit(0.0)).cast("double").alias("events_per_second"))
+    # One row per (program, event name): bounded by the catalog, so a single aggregate can gather
+    # them and build every figure, and the events are validated in one pass.
+    rows = per.agg(F.collect_list(F.struct("program_id", "event_name", "n")).alias("rows"),
+                   F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_events"),
+                   F.coalesce(F.sum("fallbacks"), F.lit(0)).cast("bigint").alias("fallbacks"),
+                   F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+
+    def count_map(key: str) -> Column:
+        keys = F.array_sort(F.array_distinct(F.transform("rows", lambda r: r[key])))
+        sums = F.transform(keys, lambda k: F.aggregate(
+            F.filter("rows", lambda r: r[key] == k), F.lit(0).cast("bigint"), lambda acc, r: acc + r["n"]))
+        return F.map_from_arrays(keys, sums)
 
-    def count_map(key: str, name: str) -> DataFrame:
-        grouped = per.groupBy(key).agg(F.sum("n").cast("bigint").alias("c"))
-        return grouped.agg(F.map_from_entries(F.collect_list(F.struct(key, "c"))).alias(name))
+    span = F.coalesce((F.col("hi") - F.col("lo")) / F.lit(1e6), F.lit(0.0))
+    totals = rows.select(
+        "total_events", "fallbacks",
+        F.when(span > 0, F.col("total_events") / span).otherwise(F.lit(0.0)).cast("double").alias("events_per_second"),
+        count_map("program_id").alias("events_by_program"), count_map("event_name").alias("events_by_type"))
 
     tx = m.transaction_stats(inp.txns).withColumnRenamed("total", "total_transactions") \
         .withColumnRenamed("failed", "failed_transactions")
@@ -81,9 +90,7 @@ def metrics_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     writes = write_stats(spark, data_dir).withColumnRenamed("failed", "failed_writes")
     health = m.worst_health(m.ingest_health(inp.table("rpc_log")))
     # Each part is a single-row aggregate, so these cross joins pair one row with one row.
-    row = (totals.crossJoin(count_map("program_id", "events_by_program"))
-           .crossJoin(count_map("event_name", "events_by_type")).crossJoin(tx).crossJoin(drops)
-           .crossJoin(writes).crossJoin(health))
+    row = totals.crossJoin(tx).crossJoin(drops).crossJoin(writes).crossJoin(health)
     cols = ["total_events", "events_by_program", "events_by_type", "total_transactions",
             "failed_transactions", "decode_failures", "inserted", "duplicate", "failed_writes",
             "events_per_second", "health"]

@@ -194,3 +194,24 @@ def test_latest_signatures_exact_under_skew(spark):
         ordered = sorted(best.items(), key=lambda kv: (-kv[1], kv[0]))[:25]
         expected += [(p, sig, slot, i + 1) for i, (sig, slot) in enumerate(ordered)]
     assert sorted(got) == sorted(expected)
+
+
+def test_metrics_snapshot_agrees_with_its_parts(spark, small_dir):
+    from eventloom.plans import live, metrics
+    snap = metrics.metrics_snapshot(spark, small_dir).collect()[0]
+    counts = metrics.event_counts(spark, small_dir).collect()
+    by_program, by_type = {}, {}
+    for r in counts:
+        by_program[r.program_id] = by_program.get(r.program_id, 0) + r.events
+        by_type[r.event_name] = by_type.get(r.event_name, 0) + r.events
+    assert snap.total_events == sum(r.events for r in counts)
+    assert dict(snap.events_by_program) == by_program and dict(snap.events_by_type) == by_type
+    stats = metrics.decode_stats(spark, small_dir).collect()
+    assert snap.decode_failures == sum(r.failures for r in stats)
+    tx = metrics.transaction_stats(spark, small_dir).collect()[0]
+    assert (snap.total_transactions, snap.failed_transactions) == (tx.total, tx.failed)
+    w = live.write_stats(spark, small_dir).collect()[0]
+    assert (snap.inserted, snap.duplicate, snap.failed_writes) == (w.inserted, w.duplicate, w.failed)
+    rate = metrics.event_rate(spark, small_dir).collect()[0]
+    assert abs(snap.events_per_second - rate.rate) < 1e-9
+    assert json.loads(snap.json)["events_by_type"] == by_type
