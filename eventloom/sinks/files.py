@@ -110,13 +110,13 @@ def write_documents(docs: DataFrame, target: str) -> None:
     docs.select("document").write.mode("append").text(target)
 
 
-def topic_messages(events: DataFrame) -> DataFrame:
-    """``topic, key, value`` messages: topic is the event name, key the signature."""
+def topic_messages(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``topic, key, value`` messages (plus ``keep`` columns): topic is the event name, key the signature."""
     value = F.to_json(F.struct(
         "event_name", "signature", "program_id", F.parse_json("data").alias("data"),
         rfc3339(F.col("timestamp")).alias("timestamp")))
     return events.select(F.col("event_name").alias("topic"), F.col("signature").alias("key"),
-                         value.alias("value"))
+                         value.alias("value"), *keep)
 
 
 def write_topics(messages: DataFrame, target: str) -> None:
