@@ -30,12 +30,13 @@ PARQUET = {
     "parquet.page.size": str(256 << 10),
     "compression": "zstd",
 }
-# A byte-level tokenizer never joins these pieces, so each can be encoded once and remembered.
+# A byte-level tokenizer never joins these pieces, so each can be encoded once and remembered:
+# a word before white space or a stop, else all up to white space, or the white space itself.
 # White space is listed, as libraries disagree on a few control characters.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECE = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+PIECE = re.compile(f" ?[^{SPACE}.,;:!?]++(?=[{SPACE}]|$|(?<=[^\\W_])[.,;:!?])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 SPACED_WORD = re.compile(f" [^{SPACE}]")
-REMEMBERED = 600_000
+REMEMBERED = 500_000
 _encoders: dict[str, "PieceEncoder"] = {}
 
 
@@ -56,10 +57,12 @@ class PieceEncoder:
         spaced = [p for p in pieces if SPACED_WORD.match(p)]
         for start in range(0, len(spaced), 1000):
             part = spaced[start:start + 1000]
-            ids = np.array(self.tokenizer.encode("".join(part), add_special_tokens=False).ids, np.int32)
-            starts = np.flatnonzero(self.after_space[ids])
-            for piece, own in zip(part, np.split(ids, starts[1:]), strict=True):
-                self.known[piece] = own.tobytes()
+            found = self.tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids
+            ids = np.array(found, np.int32)
+            ends = [*(4 * np.flatnonzero(self.after_space[ids])).tolist(), 4 * len(ids)]
+            data = ids.tobytes()
+            for piece, begin, end in zip(part, ends[:-1], ends[1:], strict=True):
+                self.known[piece] = data[begin:end]
         other = [p for p in pieces if not SPACED_WORD.match(p)]
         for piece, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
             self.known[piece] = np.array(found.ids, np.int32).tobytes()
