@@ -148,7 +148,8 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     known = (labels.filter(F.col("toxic").isNotNull() & (fold(F.col("doc_id")) != HELD_OUT))
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    corpus = docs.select("doc_id", "text").join(known, "doc_id", "left").select(
+    # Joined alike at every size; labels grow with the corpus, so they are never broadcast.
+    corpus = docs.select("doc_id", "text").join(known.hint("merge"), "doc_id", "left").select(
         "text", "toxic", fold(F.col("doc_id")).alias("fold"))
     counts = dict(zip(COUNTS, count_grams(corpus)))
     ratios = lambda *folds: log_ratios(
@@ -158,12 +159,15 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def unseen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         others = models.value[1]
         for batch in batches:
-            values = [statistic(t, others[k])[0] for t, k in zip(*(batch.column(c).to_pylist() for c in ("text", "fold")))]
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(values, pa.float64())], ["toxic", "value"])
-
-    steps = (corpus.filter("toxic IS NOT NULL").select("text", F.col("toxic").cast("int").alias("toxic"), "fold")
-             .mapInArrow(unseen, "toxic int, value double").groupBy(F.round(F.col("value") * 4).alias("step"))
-             .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).toArrow())
+            texts, folds = batch.column("text").to_pylist(), batch.column("fold").to_pylist()
+            values = [statistic(t, others[k])[0] for t, k in zip(texts, folds)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values, pa.float64())], ["doc_id", "value"])
+
+    # Scored before the join, so that no text has to move again.
+    values = (docs.select("doc_id", "text", fold(F.col("doc_id")).alias("fold")).filter(F.col("fold") != HELD_OUT)
+              .mapInArrow(unseen, "doc_id long, value double"))
+    steps = (values.join(known, "doc_id").groupBy(F.round(F.col("value") * 4).alias("step"))
+             .agg(F.sum("toxic").cast("long").alias("toxic"), F.count("*").alias("n")).toArrow())
     toxic, n = (steps[c].to_numpy().astype(float) for c in ("toxic", "n"))
     slope, offset = fit_curve(steps["step"].to_numpy() / 4, toxic, n - toxic)
 
