@@ -73,22 +73,22 @@ def _describe(width: int):
     def one(text: str | None) -> tuple:
         shingles = shingle_set(text, width)
         if not len(shingles):
-            return 0, None, None, None, None
+            return 0, None, None, None
         tokens, nodes = minwise_tokens(shingles), _mixed(np.arange(1, TREES + 1, dtype=np.uint64))
         for _ in range(FIRST_DEPTH):
             nodes = branch(nodes, tokens)
         key = hashlib.blake2b(shingles, digest_size=16).digest()
-        return len(shingles), key, shingles.tobytes(), tokens.tobytes(), nodes.view(np.int64)
+        return len(shingles), key, tokens.tobytes(), nodes.view(np.int64)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
                 columns = zip(*map(one, batch.column("text").to_pylist()))
-                types = pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64())
+                types = pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), batch.column("text_hash"), *map(pa.array, columns, types)],
-                    ["doc_id", "text_hash", "n_shingles", "key", "shingles", "tokens", "nodes"])
+                    ["doc_id", "text_hash", "n_shingles", "key", "tokens", "nodes"])
     return describe
 
 
@@ -116,10 +116,11 @@ def linked_in_node(sets: list[np.ndarray], threshold: int = THRESHOLD) -> list[t
     return links
 
 
-def _link(node: pd.DataFrame) -> pd.DataFrame:
-    sets = [np.frombuffer(s, np.uint64) for s in node["shingles"]]
-    keys = node["key"].tolist()
-    return pd.DataFrame([(keys[i], keys[j]) for i, j in linked_in_node(sets)], columns=["a", "b"], dtype=object)
+def _link(width: int):
+    def link(node: pd.DataFrame) -> pd.DataFrame:
+        keys, sets = node["key"].tolist(), [shingle_set(t, width) for t in node["text"]]
+        return pd.DataFrame([(keys[i], keys[j]) for i, j in linked_in_node(sets)], columns=["a", "b"], dtype=object)
+    return link
 
 
 def _descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,16 +199,20 @@ def duplicate_classes(docs: DataFrame, width: int = 5) -> DataFrame:
     shared_dir(spark)
     folder = run_dir(spark, "near-duplicates")
     (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        _describe(width), "doc_id long, text_hash long, n_shingles long, key binary, shingles binary, "
-                          "tokens binary, nodes array<long>").write.parquet(f"{folder}/sets"))
+        _describe(width), "doc_id long, text_hash long, n_shingles long, key binary, tokens binary, "
+                          "nodes array<long>").write.parquet(f"{folder}/sets"))
     sets = spark.read.parquet(f"{folder}/sets")
     holders = sets.filter("key IS NOT NULL").groupBy("key").agg(
         F.min(F.struct("doc_id", "text_hash", "n_shingles", "nodes")).alias("h"))
     members = holders.select("key", F.col("h.n_shingles").alias("n_shingles"), F.explode("h.nodes").alias("node"))
-    compared = _small_nodes(members, sets)
-    whole = sets.select("key", "shingles").filter("key IS NOT NULL")
-    links = (compared.join(whole, "key").dropDuplicates(["node", "key"])
-             .groupBy("node").applyInPandas(_link, "a binary, b binary"))
+    # Most texts share no node with another; only those that do are sent on, and their sets made again.
+    compared = (_small_nodes(members, sets).groupBy("key").agg(F.collect_set("node").alias("compared_in"))
+                .join(holders, "key").select("key", "compared_in", "h.doc_id", "h.text_hash").alias("c"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").alias("d")
+    links = (texts.join(compared, F.col("d.doc_id").eqNullSafe(F.col("c.doc_id"))
+                        & (F.col("d.text_hash") == F.col("c.text_hash")))
+             .dropDuplicates(["key"]).select("key", "text", F.explode("compared_in").alias("node"))
+             .groupBy("node").applyInPandas(_link(width), "a binary, b binary"))
     roots = connected(links)
     own = F.struct("doc_id", "text_hash")
     rows = (sets.select("doc_id", "text_hash", "n_shingles", "key").join(roots, "key", "left")
