@@ -127,11 +127,17 @@ def fit_curve(values: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tu
         return slope, offset
     x, n = np.stack([values, np.ones_like(values)]), toxic + ordinary
     weights = np.array([slope, offset])
-    for _ in range(50):
+    slack = np.diag([0.05, 1e-3])  # keeps the curve finite where the classes don't overlap
+
+    def loss(w: np.ndarray) -> float:
+        return n @ np.logaddexp(0, w @ x) - toxic @ (w @ x) + w @ slack @ w / 2
+
+    for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(weights @ x, -30, 30)))
-        slack = np.diag([1.0, 1e-3])  # keeps the curve finite where the classes don't overlap
         step = np.linalg.solve((x * (n * p * (1 - p))) @ x.T + slack, x @ (toxic - n * p) - slack @ weights)
-        weights = weights + np.clip(step, -5, 5)
+        while loss(weights + step) > loss(weights) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        weights = weights + step
         if np.abs(step).max() < 1e-6:
             break
     return float(weights[0]), float(weights[1])
