@@ -17,8 +17,6 @@ from pyspark.sql.window import Window
 from ..functions.columns import discriminator_of, strip_space
 
 DEFAULT_PREFIX = "default"
-# Most catalog entries a job ships to its tasks; far above any real schema folder.
-MAX_CATALOG_ENTRIES = 100_000
 
 
 def prefix_overrides(prefix_args: DataFrame) -> DataFrame:
@@ -116,18 +114,10 @@ class CatalogEntry:
     types: list
 
 
-def collect_bounded(df: DataFrame, what: str, limit: int = MAX_CATALOG_ENTRIES) -> list:
-    """Rows of a configuration-sized frame, in one job; refuses more than ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows")
-    return rows
-
-
 def collect_catalog(catalog: DataFrame) -> list[CatalogEntry]:
-    """The catalog as driver-side entries, sorted by program id; refuses an oversized catalog."""
-    rows = collect_bounded(catalog.select("program_id", "name", "event_name", "discriminator", "field_count",
-                                          "fields_json", "types_json"), "catalog")
+    """The catalog as driver-side entries, sorted by discriminator; its size is that of the schema folder."""
+    rows = catalog.select("program_id", "name", "event_name", "discriminator", "field_count",
+                          "fields_json", "types_json").collect()
     out = [CatalogEntry(r.program_id, r.name, r.event_name, r.discriminator, r.field_count,
                         json.loads(r.fields_json), json.loads(r.types_json)) for r in rows]
     return sorted(out, key=lambda e: (e.discriminator, e.program_id.encode("utf-8"), e.name))

@@ -8,32 +8,33 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import base58
+from ..shipping import ship_package
 from .catalog import CatalogEntry
 from .decode import decode_events
 
-BASE58_TEXT = r"^[1-9A-HJ-NP-Za-km-z]*$"
+BASE58_TEXT = r"^[1-9A-HJ-NP-Za-km-z]*\z"
 # Decoded byte length each kind of identifier must have.
 EXPECTED_BYTES = {"program_id": 32, "signature": 64}
 
 
-@F.pandas_udf(T.IntegerType())
-def base58_length(values: pd.Series) -> pd.Series:
-    """Decoded byte length of base58 text (null when a character is outside the alphabet)."""
-    return values.map(lambda v: None if v is None else base58.decoded_length(v)).astype("Int32")
-
-
 def invalid_identifiers(values: DataFrame) -> DataFrame:
     """Rows ``kind, value, reason`` for the distinct ``(kind, value)`` pairs that are invalid.
 
     The alphabet test is a JVM regex; only values that pass it reach the
     Arrow-batched length check, after deduplication.
     """
+    ship_package(values.sparkSession)
+
+    @F.pandas_udf(T.IntegerType())
+    def base58_length(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda v: None if v is None else base58.decoded_length(v)).astype("Int32")
+
     distinct = values.filter(F.col("value").isNotNull()).distinct()
     expected = F.create_map(*[x for k, n in EXPECTED_BYTES.items() for x in (F.lit(k), F.lit(n))])
     alphabet_ok = F.col("value").rlike(BASE58_TEXT)
     checked = distinct.withColumn("bytes", F.when(alphabet_ok, base58_length("value")))
     reason = (F.when(~alphabet_ok, "bad_character")
-              .when(F.col("bytes") != F.element_at(expected, F.col("kind")), "bad_length"))
+              .when(~F.col("bytes").eqNullSafe(F.element_at(expected, F.col("kind"))), "bad_length"))
     return checked.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
         "kind", "value", "reason")
 

@@ -25,7 +25,7 @@ def reject_malformed(spark: SparkSession, data_dir: str, quarantine_dir: str | N
     inp = Inputs(spark, data_dir)
     target = quarantine_dir or run_dir(spark, "quarantine")
     write_quarantine(inp.txns.filter(F.col("reject_reason").isNotNull()), target)
-    return tx.reject_counts(spark.read.parquet(target))
+    return tx.reject_counts(spark.read.schema(inp.txns.schema).parquet(target))
 
 
 def successful_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

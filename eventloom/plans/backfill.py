@@ -70,9 +70,11 @@ def run_backfill(inp: Inputs, store: str, limit: int = bf.DEFAULT_LIMIT,
     selected = bf.latest_signatures(listing, limit).checkpoint(eager=True)
 
     done = files.read_stored(spark, f"{store}/processed")
-    todo = selected.select("signature").distinct()
+    # Processed per program: a signature that another program lists later still yields that program's events.
+    todo = selected.select("program_id", "signature")
     if done is not None:
-        todo = todo.join(done.select("signature"), "signature", "left_anti")
+        todo = todo.join(done.select("program_id", "signature"), ["program_id", "signature"], "left_anti")
+    todo = todo.checkpoint(eager=True)
     responses = tx.at_commitment(inp.usable, levels[0])
     found = bf.lookup_transactions(todo, responses).checkpoint(eager=True)
 
@@ -80,20 +82,20 @@ def run_backfill(inp: Inputs, store: str, limit: int = bf.DEFAULT_LIMIT,
     # per-signature choice, so the work follows the selection and the rows equal the index's.
     read = inp.txns.join(found.select("signature"), "signature", "left_semi")
     events = inp.index(tx.successful_transactions(read))
-    events = events.join(selected.select("program_id", "signature"), ["program_id", "signature"], "left_semi")
+    events = events.join(todo, ["program_id", "signature"], "left_semi")
     added = files.write_events(spark, events, f"{store}/events", unique_ids=True)
 
-    found.select("signature", F.col("err").isNotNull().alias("failed"), "received_at") \
+    processed = todo.join(found.select("signature", "err", "received_at"), "signature")
+    processed.select("program_id", "signature", F.col("err").isNotNull().alias("failed"), "received_at") \
         .write.mode("append").parquet(f"{store}/processed")
-    summary = backfill_summary_of(deployed, selected, found, added)
+    summary = backfill_summary_of(deployed, selected, processed, added)
     summary.write.parquet(summary_path or f"{store}/summaries/{uuid.uuid4().hex}")
     return added
 
 
-def backfill_summary_of(deployed: DataFrame, selected: DataFrame, found: DataFrame,
+def backfill_summary_of(deployed: DataFrame, selected: DataFrame, hit: DataFrame,
                         added: DataFrame) -> DataFrame:
     """Per deployed program and overall: listed, processed, events and transactions with events."""
-    hit = selected.join(found.select("signature"), "signature", "left_semi")
     per_listed = selected.groupBy("program_id").agg(F.count(F.lit(1)).alias("listed"))
     per_hit = hit.groupBy("program_id").agg(F.count_distinct("signature").alias("processed"))
     per_ev = added.groupBy("program_id").agg(F.count(F.lit(1)).alias("events"),

@@ -40,7 +40,7 @@ class Inputs:
     def registry_rows(self) -> list:
         """The program registry, collected once (bounded by schemas plus override arguments)."""
         reg = cat.program_registry(self.current_idls, self.table("prefix_args"))
-        return sorted(cat.collect_bounded(reg, "program registry"), key=lambda r: r.program_id)
+        return sorted(reg.collect(), key=lambda r: r.program_id)
 
     @cached_property
     def registry(self) -> DataFrame:

@@ -6,7 +6,8 @@ a backfill; ``events`` may be passed instead to query a stored table.
 
 from __future__ import annotations
 
-from decimal import Decimal, InvalidOperation
+import re
+from decimal import ROUND_FLOOR, Decimal, InvalidOperation
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,6 +97,24 @@ def _numeric_param(value) -> Decimal | None:
     return None
 
 
+def _compare_whole(text: Column, op: str, number: Decimal) -> Column:
+    """Compares a whole number of any length, given as text, by sign, number of digits and digits."""
+    floor = int(number.to_integral_value(ROUND_FLOOR))
+    if number != floor:  # between two whole numbers: above it is above the lower one
+        op = {">=": ">", "<": "<="}.get(op, op)
+        if op == "=":
+            return F.lit(False)
+    digits = F.regexp_replace(text, "^-?0*", "")
+    sign = F.when(digits == "", 0).when(text.startswith("-"), -1).otherwise(1)
+    size = F.struct(F.length(digits).alias("n"), digits.alias("d"))
+    known = str(abs(floor)) if floor else ""
+    other = F.struct(F.lit(len(known)).alias("n"), F.lit(known).alias("d"))
+    other_sign = (floor > 0) - (floor < 0)
+    above = (sign > other_sign) | (sign == other_sign) & (size < other if other_sign < 0 else size > other)
+    equal = (sign == other_sign) & (size == other)
+    return {"=": equal, ">": above, ">=": above | equal, "<": ~(above | equal), "<=": ~above}[op]
+
+
 def field_predicate(path: str, op: str, value) -> Column:
     """Predicate on a payload field of ``data``: numeric when ``value`` is a number, else exact text."""
     if op not in OPERATORS:
@@ -104,17 +123,15 @@ def field_predicate(path: str, op: str, value) -> Column:
     kind = F.schema_of_variant(field)
     number = _numeric_param(value)
     if number is not None:
-        is_int_text = (kind == "STRING") & F.variant_get(field, "$", "string").rlike(r"^-?[0-9]+$")
+        text = F.variant_get(field, "$", "string")
+        whole = text.rlike(r"^-?[0-9]+\z")
         is_number = kind.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL.*|FLOAT|DOUBLE)$")
-        scale = max(0, -number.as_tuple().exponent)
-        if scale == 0:
-            lhs = F.try_variant_get(field, "$", "decimal(38,0)")
-            rhs = F.lit(number).cast("decimal(38,0)")
-        else:
-            lhs = F.try_variant_get(field, "$", "double")
-            rhs = F.lit(float(number))
-        cmp = {"=": lhs == rhs, ">": lhs > rhs, ">=": lhs >= rhs, "<": lhs < rhs, "<=": lhs <= rhs}[op]
-        return F.coalesce((is_int_text | is_number) & cmp, F.lit(False))
+        fraction = F.try_variant_get(field, "$", "double")
+        compare = {"=": lambda a, b: a == b, ">": lambda a, b: a > b, ">=": lambda a, b: a >= b,
+                   "<": lambda a, b: a < b, "<=": lambda a, b: a <= b}[op]
+        matches = F.when(whole, _compare_whole(text, op, number)).when(
+            is_number, compare(fraction, F.lit(float(number))))
+        return F.coalesce(matches, F.lit(False))
     if op != "=":
         raise ValueError("text values only compare with '='")
     return text_field_equals(path, str(value))
@@ -136,7 +153,7 @@ def filter_by_field(spark: SparkSession, data_dir: str, path: str = "amount", op
     where = F.lit(True) if event_name is None else F.col("event_name") == F.lit(event_name)
     if events is None:
         inp = Inputs(spark, data_dir)
-        where = where & dec.entries_filter(_with_top_field(inp.entries, path.split(".")[0]))
+        where = where & dec.entries_filter(_with_top_field(inp.entries, re.split(r"[.\[]", path)[0]))
     ev = _events(spark, data_dir, events, where).filter(F.col("decode_error").isNull())
     return ev.filter(field_predicate(path, op, value)).select("id", "slot", "event_name", "data")
 

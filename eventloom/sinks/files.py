@@ -25,6 +25,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
+
+
 def read_stored(spark: SparkSession, table: str) -> DataFrame | None:
     """A stored table, or None when it has not been written yet."""
     if not path_exists(spark, table):
@@ -56,11 +61,6 @@ def write_events_batch(events: DataFrame, table: str, batch_id: int, order_colum
      .partitionBy("event_date", "batch_id").parquet(table))
 
 
-# Most incoming ids that are broadcast to probe the stored table without a shuffle
-# (about 100 MB of 64-character ids); larger inputs use a shuffled anti-join.
-BROADCAST_ID_LIMIT = 1_000_000
-
-
 def write_events(spark: SparkSession, events: DataFrame, table: str,
                  arrival: str | None = None, unique_ids: bool = False) -> DataFrame:
     """Insert-if-absent into the event table (created when absent).
@@ -68,10 +68,8 @@ def write_events(spark: SparkSession, events: DataFrame, table: str,
     Incoming rows are deduplicated on id (earliest ``arrival`` when given;
     skipped when the caller guarantees ``unique_ids``, as the indexing
     transform does for deduplicated transactions) and materialised once as a
-    checkpoint. Against an existing table, a small input (at most
-    ``BROADCAST_ID_LIMIT`` rows) broadcasts its ids into a map-only scan of the
-    stored ids, so the stored table is never shuffled; a larger input uses a
-    shuffled anti-join on id. Only unseen ids are appended; stored rows are
+    checkpoint. Against an existing table an anti-join on id leaves the unseen
+    rows, and only those are appended; stored rows are
     never changed. Returns the rows this call added, which do not change once
     the table has grown.
     """
@@ -83,9 +81,6 @@ def write_events(spark: SparkSession, events: DataFrame, table: str,
     stored = read_stored(spark, table)
     if stored is None:
         added = incoming
-    elif incoming.count() <= BROADCAST_ID_LIMIT:
-        present = stored.select("id").join(F.broadcast(incoming.select("id")), "id", "left_semi")
-        added = incoming.join(present, "id", "left_anti").checkpoint(eager=True)
     else:
         added = new_events(incoming, stored.select("id")).checkpoint(eager=True)
     append_events(added, table)
@@ -136,22 +131,21 @@ def relational_rows(events: DataFrame) -> DataFrame:
 
 
 def export_relational(spark: SparkSession, events: DataFrame, target: str, jdbc_url: str | None = None,
-                      properties: dict | None = None) -> DataFrame:
+                      properties: dict | None = None, create: bool = False) -> DataFrame:
     """Appends events to a relational table, skipping ids already there.
 
     With ``jdbc_url`` the table is ``target`` in that database; otherwise
-    ``target`` is a Parquet folder with the same layout. Returns the rows added.
+    ``target`` is a Parquet folder with the same layout. A database table must exist
+    unless ``create`` is set; a failed read is an error, never an empty table. Returns the rows added.
     """
     rows = relational_rows(events.dropDuplicates(["id"]))
     if jdbc_url:
         props = dict(properties or {})
-        try:
+        if not create:
             existing = spark.read.jdbc(jdbc_url, target, properties=props).select("id")
             rows = rows.join(existing, "id", "left_anti")
-        except Exception:
-            pass
         added = rows.checkpoint(eager=True)
-        added.write.mode("append").jdbc(jdbc_url, target, properties=props)
+        added.write.mode("errorifexists" if create else "append").jdbc(jdbc_url, target, properties=props)
         return added
     stored = read_stored(spark, target)
     if stored is not None:

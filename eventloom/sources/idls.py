@@ -9,6 +9,8 @@ the loaded file with the greatest path is current.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -29,16 +31,31 @@ def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+def _strict_json(text: Column) -> Column:
+    """The text's JSON value written anew, null unless the whole text is one value.
+
+    Spark's own parsers pass over text behind the value and refuse objects that repeat a key,
+    of which the last counts here. The schema folder has few files.
+    """
+    def strict(content):
+        try:
+            return json.dumps(json.loads(content))
+        except (TypeError, ValueError):
+            return None
+    return F.udf(strict, "string")(text)
+
+
 def parsed_files(idl_files: DataFrame, folder: str = SCHEMA_FOLDER) -> DataFrame:
     """Every file with its parse result and load status.
 
     status is the first that applies: ignored, malformed, no_address, no_events,
     superseded, loaded.
     """
-    doc = F.try_parse_json(F.col("content"))
+    doc = F.parse_json(F.col("content"))
     # The schema folder is configuration-sized: one partition, so the
     # per-address window below needs no shuffle.
-    df = idl_files.coalesce(1).select("path", doc.alias("doc"))
+    df = (idl_files.select("path", _strict_json(F.col("content")).alias("content")).coalesce(1)
+          .select("path", doc.alias("doc")))
     address_v = F.variant_get(F.col("doc"), "$.address", "variant")
     events_v = F.variant_get(F.col("doc"), "$.events", "variant")
     name_v = F.variant_get(F.col("doc"), "$.name", "variant")

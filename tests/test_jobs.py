@@ -165,16 +165,14 @@ def test_event_gaps_match_brute_force(spark):
         assert got == expected, gap
 
 
-def test_insert_if_absent_paths_agree(spark, small_dir, scratch, monkeypatch):
+def test_insert_if_absent(spark, small_dir, scratch):
     rows = Inputs(spark, small_dir).archive_events.checkpoint(eager=True)
     half = rows.filter(F.col("event_index") % 2 == 0)
-    for name, limit in (("broadcast", files.BROADCAST_ID_LIMIT), ("shuffle", 0)):
-        monkeypatch.setattr(files, "BROADCAST_ID_LIMIT", limit)
-        table = f"{scratch}/{name}"
-        files.write_events(spark, half, table)
-        added = files.write_events(spark, rows, table)
-        assert added.count() == rows.count() - half.count()
-        assert spark.read.parquet(table).select("id").distinct().count() == rows.count()
+    table = f"{scratch}/events"
+    files.write_events(spark, half, table)
+    added = files.write_events(spark, rows, table)
+    assert added.count() == rows.count() - half.count()
+    assert spark.read.parquet(table).select("id").distinct().count() == rows.count()
 
 
 def test_latest_signatures_exact_under_skew(spark):
