@@ -1,10 +1,10 @@
 """Toxicity scores from two character models with Kneser-Ney smoothing.
 
 One model is counted on texts labelled toxic, the other on texts labelled ordinary. Both
-back off to the same lower orders, counted on every document, so a rare expression moves
-neither of them by itself. Each word's log-likelihoods under the two are compared per
-character; a text's statistic is the sum over its most suspicious words, and a logistic
-curve turns it into a probability.
+back off to the same counts over every document, so a rare expression moves neither of
+them by itself. Each word's log-likelihoods under the two are compared, normalised for its
+length; a text's statistic sums the excess of its suspicious words, and a logistic curve
+turns it into a probability.
 """
 
 from __future__ import annotations
@@ -21,14 +21,17 @@ from ..session import run_dir
 from ..shipping import ship_package
 from ..sources.tables import read_table
 
-ORDER = 4
+ORDER = 9  # symbols in a gram; what precedes the word doesn't count
 SYMBOLS = 32  # 0 ends a word, 1-26 are a-z without accents, 27-30 other letters, 31 digits
-CELLS = SYMBOLS ** ORDER  # bounds the counts that reach the driver, whatever the corpus
+CONTEXTS = 1 << 16  # hashed; bounds the counts that reach the driver, whatever the corpus
+CELLS = CONTEXTS * SYMBOLS
 DISCOUNT = 0.75
-TOP_WORDS = 3
+CLASS_DISCOUNT = 4.0  # so an expression needs more than a few labelled uses to count for a class
+LEAST_RATIO = 1.0  # words below it say nothing about a text
 REJECT_AT = 0.7
 FOLDS = 3
 HELD_OUT = 1
+MIX = np.uint64(0x9E3779B97F4A7C15)
 COUNTS = ("corpus", "toxic_0", "toxic_2", "ordinary_0", "ordinary_2")
 
 
@@ -51,14 +54,21 @@ def _symbol_table() -> np.ndarray:
 
 
 def word_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The symbol at each place of a text that starts and ends a word, and the gram that ends there."""
+    """The symbol at each place of a text, and the cell of the gram that ends there.
+
+    A gram is a symbol after the up to ``ORDER - 1`` ones before it in its word.
+    """
     codes = np.frombuffer(f"{text} ".encode("utf-32-le", "surrogatepass"), np.uint32)
-    symbols = np.zeros(len(codes) + ORDER - 1, np.int64)
+    symbols = np.zeros(len(codes) + ORDER - 1, np.uint64)
     symbols[ORDER - 1:] = _symbol_table()[np.minimum(codes, 0xFFFF)]
-    grams = np.zeros(len(codes), np.int64)
-    for i in range(ORDER):
-        grams = grams * SYMBOLS + symbols[i:i + len(codes)]
-    return symbols[ORDER - 1:], grams
+    context, inside = np.zeros(len(codes), np.uint64), np.ones(len(codes), bool)
+    for i in range(ORDER - 2, -1, -1):
+        before = symbols[i:i + len(codes)]
+        inside &= before > 0
+        context = np.where(inside, context * np.uint64(SYMBOLS) + before, context)
+    context = (context ^ (context >> np.uint64(29))) * MIX >> np.uint64(40)
+    own = symbols[ORDER - 1:].astype(np.int64)
+    return own, (context % np.uint64(CONTEXTS)).astype(np.int64) * SYMBOLS + own
 
 
 def count_grams(docs: DataFrame) -> np.ndarray:
@@ -84,40 +94,41 @@ def count_grams(docs: DataFrame) -> np.ndarray:
     return counts
 
 
-def _smoothed(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Absolute discounting of ``counts`` by context; the mass taken off follows the ``lower`` order."""
+def _smoothed(counts: np.ndarray, lower: np.ndarray, discount: float = DISCOUNT) -> np.ndarray:
+    """Absolute discounting of ``counts`` by context; the mass taken off follows ``lower``."""
     rows = counts.reshape(-1, SYMBOLS).astype(np.float64)
-    backoff = np.tile(lower.reshape(-1, SYMBOLS), (max(1, rows.size // lower.size), 1))
-    total, kinds = rows.sum(1, keepdims=True), (rows > 0).sum(1, keepdims=True)
-    kept = (np.maximum(rows - DISCOUNT, 0) + DISCOUNT * kinds * backoff) / np.maximum(total, 1)
-    return np.where(total > 0, kept, backoff).ravel()
+    total, kept = rows.sum(1, keepdims=True), np.maximum(rows - discount, 0)
+    backoff = lower.reshape(-1, SYMBOLS)
+    found = (kept + (total - kept.sum(1, keepdims=True)) * backoff) / np.maximum(total, 1)
+    return np.where(total > 0, found, backoff).ravel()
 
 
 def log_ratios(corpus: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
-    """Per gram: log-probability of its last symbol in toxic texts less that in ordinary ones."""
-    continuations = [corpus]
-    while continuations[-1].size > SYMBOLS:  # in how many contexts each shorter gram occurs
-        continuations.append((continuations[-1] > 0).reshape(SYMBOLS, -1).sum(0))
-    shared = np.full(SYMBOLS, 1 / SYMBOLS)
-    for counts in continuations[:0:-1]:
-        shared = _smoothed(counts, shared)
-    return (np.log(_smoothed(toxic, shared)) - np.log(_smoothed(ordinary, shared))).astype(np.float32)
-
-
-def statistic(text: str | None, *models: np.ndarray) -> list[float]:
-    """Under each model, the sum of the ``TOP_WORDS`` highest log-ratios of a word per root of its length."""
+    """Per gram: log-probability of its last symbol in toxic texts less that in ordinary ones.
+
+    Both classes back off to the whole corpus, and that to the number of contexts a symbol follows.
+    """
+    contexts = (corpus > 0).reshape(-1, SYMBOLS).sum(0)
+    shared = _smoothed(corpus, _smoothed(contexts, np.full(SYMBOLS, 1 / SYMBOLS)))
+    toxic, ordinary = (np.log(_smoothed(c, shared, CLASS_DISCOUNT)) for c in (toxic, ordinary))
+    return (toxic - ordinary).astype(np.float32)
+
+
+def statistic(text: str | None, model: np.ndarray) -> float:
+    """What the log-ratios of a text's distinct words exceed ``LEAST_RATIO`` by, for the text's length.
+
+    A word's log-ratio is divided by the root of its length, the sum by the root of their number.
+    """
     symbols, grams = word_grams(text or "")
     ends = np.flatnonzero(symbols == 0)
     starts = np.concatenate([[0], ends[:-1] + 1])
     lengths = ends - starts + 1
     words = lengths > 1
     if not words.any():
-        return [0.0] * len(models)
-    found = []
-    for model in models:
-        ratios = np.add.reduceat(model[grams], starts)[words] / np.sqrt(lengths[words])
-        found.append(float(np.sort(ratios)[-TOP_WORDS:].sum()))
-    return found
+        return 0.0
+    ratios = np.add.reduceat(model[grams], starts)[words] / np.sqrt(lengths[words])
+    _, distinct = np.unique(np.add.reduceat(grams, starts)[words], return_index=True)
+    return float(np.maximum(ratios[distinct] - LEAST_RATIO, 0).sum() / np.sqrt(len(distinct)))
 
 
 def fit_curve(values: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[float, float]:
@@ -166,21 +177,21 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
         others = models.value[1]
         for batch in batches:
             texts, folds = batch.column("text").to_pylist(), batch.column("fold").to_pylist()
-            values = [statistic(t, others[k])[0] for t, k in zip(texts, folds)]
+            values = [statistic(t, others[k]) for t, k in zip(texts, folds)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values, pa.float64())], ["doc_id", "value"])
 
     # Scored before the join, so that no text has to move again.
     values = (docs.select("doc_id", "text", fold(F.col("doc_id")).alias("fold")).filter(F.col("fold") != HELD_OUT)
               .mapInArrow(unseen, "doc_id long, value double"))
-    steps = (values.join(known, "doc_id").groupBy(F.round(F.col("value") * 4).alias("step"))
+    steps = (values.join(known, "doc_id").groupBy(F.round(F.col("value") * 50).alias("step"))
              .agg(F.sum("toxic").cast("long").alias("toxic"), F.count("*").alias("n")).toArrow())
     toxic, n = (steps[c].to_numpy().astype(float) for c in ("toxic", "n"))
-    slope, offset = fit_curve(steps["step"].to_numpy() / 4, toxic, n - toxic)
+    slope, offset = fit_curve(steps["step"].to_numpy() / 50, toxic, n - toxic)
 
     @F.pandas_udf("double")
     def probability(texts):
         model = models.value[0]
-        return texts.map(lambda t: 1 / (1 + np.exp(-np.clip(slope * statistic(t, model)[0] + offset, -30, 30))))
+        return texts.map(lambda t: 1 / (1 + np.exp(-np.clip(slope * statistic(t, model) + offset, -30, 30))))
 
     return docs.withColumn("score", probability(F.coalesce("text", F.lit(""))))
 
