@@ -32,7 +32,6 @@ REJECT_AT = 0.7
 FOLDS = 3
 HELD_OUT = 1
 MIX = np.uint64(0x9E3779B97F4A7C15)
-COUNTS = ("corpus", "toxic_0", "toxic_2", "ordinary_0", "ordinary_2")
 
 
 def fold(doc_id: Column) -> Column:
@@ -71,27 +70,23 @@ def word_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
     return own, (context % np.uint64(CONTEXTS)).astype(np.int64) * SYMBOLS + own
 
 
-def count_grams(docs: DataFrame) -> np.ndarray:
-    """Counts of every gram: in all texts, and by label and fold. ``docs`` has ``text, toxic, fold``."""
-    ship_package(docs.sparkSession)
+def count_grams(texts: DataFrame, parts: int = 1) -> np.ndarray:
+    """Counts of every gram by part. ``texts`` has ``text`` and ``part``, a number below ``parts``."""
+    ship_package(texts.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(COUNTS), CELLS), np.int64)
+        counts = np.zeros(parts * CELLS, np.int64)
         for batch in batches:
-            for text, toxic, part in zip(*(batch.column(c).to_pylist() for c in ("text", "toxic", "fold"))):
-                grams = word_grams(text or "")[1]
-                np.add.at(counts[0], grams, 1)
-                if toxic is not None and part != HELD_OUT:
-                    np.add.at(counts[COUNTS.index(f"{'toxic' if toxic else 'ordinary'}_{part}")], grams, 1)
-        seen = np.flatnonzero(counts[0])
-        yield pa.RecordBatch.from_arrays([pa.array(seen), *(pa.array(c[seen]) for c in counts)], ["gram", *COUNTS])
-
-    schema = ", ".join(f"{c} long" for c in ("gram", *COUNTS))
-    summed = (docs.select("text", F.col("toxic").cast("boolean").alias("toxic"), "fold").mapInArrow(count, schema)
-              .groupBy("gram").agg(*[F.sum(c).alias(c) for c in COUNTS]).toArrow())
-    counts = np.zeros((len(COUNTS), CELLS), np.int64)
-    counts[:, summed["gram"].to_numpy()] = [summed[c].to_numpy() for c in COUNTS]
-    return counts
+            for text, part in zip(batch.column("text").to_pylist(), batch.column("part").to_pylist()):
+                np.add.at(counts, part * CELLS + word_grams(text or "")[1], 1)
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["cell", "n"])
+
+    summed = texts.select("text", "part").mapInArrow(count, "cell long, n long").groupBy("cell").agg(
+        F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(parts * CELLS, np.int64)
+    counts[summed["cell"].to_numpy()] = summed["n"].to_numpy()
+    return counts.reshape(parts, CELLS)
 
 
 def _smoothed(counts: np.ndarray, lower: np.ndarray, discount: float = DISCOUNT) -> np.ndarray:
@@ -165,13 +160,17 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     known = (labels.filter(F.col("toxic").isNotNull() & (fold(F.col("doc_id")) != HELD_OUT))
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    numbered = docs.select("doc_id", "text", fold(F.col("doc_id")).alias("fold"))
+    learned = numbered.filter(F.col("fold") != HELD_OUT)
     # Joined alike at every size; labels grow with the corpus, so they are never broadcast.
-    corpus = docs.select("doc_id", "text").join(known.hint("merge"), "doc_id", "left").select(
-        "text", "toxic", fold(F.col("doc_id")).alias("fold"))
-    counts = dict(zip(COUNTS, count_grams(corpus)))
-    ratios = lambda *folds: log_ratios(
-        counts["corpus"], *(sum(counts[f"{kind}_{k}"] for k in folds) for kind in ("toxic", "ordinary")))
-    models = spark.sparkContext.broadcast((ratios(0, 2), {0: ratios(2), 2: ratios(0)}))
+    labelled = learned.join(known.hint("merge"), "doc_id").select(
+        "text", (F.col("fold") + F.when(F.col("toxic").cast("boolean"), 1).otherwise(0)).cast("int").alias("part"))
+    corpus = count_grams(docs.select("text", F.lit(0).alias("part")))[0]
+    ordinary_0, toxic_0, ordinary_2, toxic_2 = count_grams(labelled, 4)
+    ratios = lambda toxic, ordinary: log_ratios(corpus, toxic, ordinary)
+    models = spark.sparkContext.broadcast((
+        ratios(toxic_0 + toxic_2, ordinary_0 + ordinary_2),
+        {0: ratios(toxic_2, ordinary_2), 2: ratios(toxic_0, ordinary_0)}))
 
     def unseen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         others = models.value[1]
@@ -181,8 +180,7 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values, pa.float64())], ["doc_id", "value"])
 
     # Scored before the join, so that no text has to move again.
-    values = (docs.select("doc_id", "text", fold(F.col("doc_id")).alias("fold")).filter(F.col("fold") != HELD_OUT)
-              .mapInArrow(unseen, "doc_id long, value double"))
+    values = learned.mapInArrow(unseen, "doc_id long, value double")
     steps = (values.join(known, "doc_id").groupBy(F.round(F.col("value") * 50).alias("step"))
              .agg(F.sum("toxic").cast("long").alias("toxic"), F.count("*").alias("n")).toArrow())
     toxic, n = (steps[c].to_numpy().astype(float) for c in ("toxic", "n"))
