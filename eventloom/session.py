@@ -8,12 +8,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC rendering of event times, AQE for runtime
-# re-planning (partition coalescing, skew-join splitting), Arrow for the
-# decoder's Python stage, and RocksDB for the live stream's state, which keeps
-# one entry per transaction ever seen and so outgrows executor memory.
+# re-planning (partition coalescing, skew-join splitting), and Arrow for the
+# decoder's Python stage.
 DEFAULT_CONF = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
