@@ -224,10 +224,12 @@ def duplicate_classes(docs: DataFrame, width: int = 5) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     """``docs`` with one row of each class: that with the least id. Repeated rows are one document."""
-    kept = duplicate_classes(docs, width).select("first.*").distinct().alias("k")
-    rows = docs.alias("d").join(kept, F.col("d.doc_id").eqNullSafe(F.col("k.doc_id"))
-                                & F.xxhash64("d.text").eqNullSafe(F.col("k.text_hash")), "left_semi")
-    return rows.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    # Plain equality on columns without nulls lets the semi-join and the last step share one shuffle of the rows.
+    id_text = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id_text")
+    kept = duplicate_classes(docs, width).select("first.*").select(id_text, "text_hash").distinct()
+    rows = docs.select(F.struct("*").alias("row"), id_text, F.xxhash64("text").alias("text_hash"))
+    return (rows.join(kept, ["id_text", "text_hash"], "left_semi")
+            .dropDuplicates(["id_text", "text_hash"]).select("row.*"))
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
