@@ -5,17 +5,21 @@ back off to the same counts over every document, so a rare expression moves neit
 them by itself. Each word's log-likelihoods under the two are compared, normalised for its
 length; a text's statistic sums the excess of its suspicious words, and a logistic curve
 turns it into a probability.
+
+Words, grams and word scores are tables, counted exactly however many there are.
 """
 
 from __future__ import annotations
 
 import unicodedata
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from xxhash import xxh3_64_intdigest
 
 from ..session import run_dir
 from ..shipping import ship_package
@@ -23,15 +27,18 @@ from ..sources.tables import read_table
 
 ORDER = 9  # symbols in a gram; what precedes the word doesn't count
 SYMBOLS = 32  # 0 ends a word, 1-26 are a-z without accents, 27-30 other letters, 31 digits
-CONTEXTS = 1 << 16  # hashed; bounds the counts that reach the driver, whatever the corpus
-CELLS = CONTEXTS * SYMBOLS
+SHORT_GRAMS = SYMBOLS ** 4  # grams of up to 4 symbols are below this number; many words share each
 DISCOUNT = 0.75
 CLASS_DISCOUNT = 4.0  # so an expression needs more than a few labelled uses to count for a class
 LEAST_RATIO = 1.0  # words below it say nothing about a text
+UNIT = 1 << 20  # log-ratios are summed as whole numbers of 1 / UNIT, so their order doesn't matter
 REJECT_AT = 0.7
 FOLDS = 3
 HELD_OUT = 1
-MIX = np.uint64(0x9E3779B97F4A7C15)
+COUNTS = ["corpus", "ordinary_0", "toxic_0", "ordinary_2", "toxic_2"]  # by part, of all texts and of labelled ones
+MODELS = ["whole", "for_0", "for_2"]  # learned from all labels, or for texts of one fold from the other
+FILTER_BITS = 22  # size of the table that tells most harmless words apart before the join
+COUNTED_BYTES = 1 << 24  # text whose words a task counts before it passes them on
 
 
 def fold(doc_id: Column) -> Column:
@@ -41,89 +48,180 @@ def fold(doc_id: Column) -> Column:
 
 @lru_cache(1)
 def _symbol_table() -> np.ndarray:
-    table = np.zeros(1 << 16, np.uint8)
+    table = np.full(1 << 16, ord(" "), np.uint8)
     for code in range(1 << 16):
         char = chr(code)
         if char.isalpha():
             base = unicodedata.normalize("NFKD", char.lower())[0]
-            table[code] = ord(base) - 96 if "a" <= base <= "z" else 27 + code % 4
+            table[code] = 64 + (ord(base) - 96 if "a" <= base <= "z" else 27 + code % 4)
         elif char.isdigit():
-            table[code] = SYMBOLS - 1
+            table[code] = 64 + SYMBOLS - 1
     return table
 
 
-def word_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The symbol at each place of a text, and the cell of the gram that ends there.
+def text_words(text: str | None) -> list[bytes]:
+    """The words of a text. The five lowest bits of each byte are a symbol."""
+    codes = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32)
+    return _symbol_table()[np.minimum(codes, 0xFFFF)].tobytes().split()
+
 
-    A gram is a symbol after the up to ``ORDER - 1`` ones before it in its word.
+def word_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The grams of all words in turn, and where each word's begin.
+
+    A gram is a symbol, or the word's end, after the up to ``ORDER - 1`` symbols before it in
+    its word. Its number holds them all, five bits each.
     """
-    codes = np.frombuffer(f"{text} ".encode("utf-32-le", "surrogatepass"), np.uint32)
-    symbols = np.zeros(len(codes) + ORDER - 1, np.uint64)
-    symbols[ORDER - 1:] = _symbol_table()[np.minimum(codes, 0xFFFF)]
-    context, inside = np.zeros(len(codes), np.uint64), np.ones(len(codes), bool)
-    for i in range(ORDER - 2, -1, -1):
-        before = symbols[i:i + len(codes)]
+    line = np.frombuffer(b" ".join([*words, b""]), np.uint8) & np.uint8(SYMBOLS - 1)
+    symbols = np.concatenate([np.zeros(ORDER - 1, np.int64), line])
+    grams, inside = symbols[ORDER - 1:].copy(), np.ones(len(line), bool)
+    for back in range(1, ORDER):
+        before = symbols[ORDER - 1 - back:len(symbols) - back]
         inside &= before > 0
-        context = np.where(inside, context * np.uint64(SYMBOLS) + before, context)
-    context = (context ^ (context >> np.uint64(29))) * MIX >> np.uint64(40)
-    own = symbols[ORDER - 1:].astype(np.int64)
-    return own, (context % np.uint64(CONTEXTS)).astype(np.int64) * SYMBOLS + own
-
+        grams += np.where(inside, before << (5 * back), 0)
+    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    return grams, lengths.cumsum() - lengths
 
-def count_grams(texts: DataFrame, parts: int = 1) -> np.ndarray:
-    """Counts of every gram by part. ``texts`` has ``text`` and ``part``, a number below ``parts``."""
-    ship_package(texts.sparkSession)
 
+def count_words(texts: DataFrame) -> DataFrame:
+    """``word, part, n``, not yet summed over tasks. ``texts`` has ``text`` and ``part``, a number."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(parts * CELLS, np.int64)
+        counts, size = defaultdict(Counter), 0
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for part, words in counts.items():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(list(words), pa.binary()), pa.array([part] * len(words), pa.int32()),
+                     pa.array(list(words.values()), pa.int64())], ["word", "part", "n"])
+            counts.clear()
+
         for batch in batches:
             for text, part in zip(batch.column("text").to_pylist(), batch.column("part").to_pylist()):
-                np.add.at(counts, part * CELLS + word_grams(text or "")[1], 1)
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["cell", "n"])
+                counts[part].update(text_words(text))
+                size += len(text or "")
+                if size >= COUNTED_BYTES:
+                    yield from counted()
+                    size = 0
+        yield from counted()
 
-    summed = texts.select("text", "part").mapInArrow(count, "cell long, n long").groupBy("cell").agg(
-        F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(parts * CELLS, np.int64)
-    counts[summed["cell"].to_numpy()] = summed["n"].to_numpy()
-    return counts.reshape(parts, CELLS)
+    return texts.select("text", "part").mapInArrow(count, "word binary, part int, n long")
 
 
-def _smoothed(counts: np.ndarray, lower: np.ndarray, discount: float = DISCOUNT) -> np.ndarray:
-    """Absolute discounting of ``counts`` by context; the mass taken off follows ``lower``."""
-    rows = counts.reshape(-1, SYMBOLS).astype(np.float64)
-    total, kept = rows.sum(1, keepdims=True), np.maximum(rows - discount, 0)
-    backoff = lower.reshape(-1, SYMBOLS)
-    found = (kept + (total - kept.sum(1, keepdims=True)) * backoff) / np.maximum(total, 1)
-    return np.where(total > 0, found, backoff).ravel()
+def count_grams(words: DataFrame) -> DataFrame:
+    """``gram`` and its ``COUNTS`` from those of the distinct ``words``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            listed = batch.column("word").to_pylist()
+            grams, starts = word_grams(listed)
+            grams, at = np.unique(grams, return_inverse=True)
+            lengths = np.diff(starts, append=len(at))
+            sums = [np.bincount(at, np.repeat(batch.column(c).to_numpy(), lengths), len(grams)).astype(np.int64)
+                    for c in COUNTS]
+            yield pa.RecordBatch.from_arrays([pa.array(grams), *map(pa.array, sums)], ["gram", *COUNTS])
 
+    return (words.mapInArrow(count, ", ".join(f"{c} long" for c in ["gram", *COUNTS]))
+            .groupBy("gram").agg(*(F.sum(c).alias(c) for c in COUNTS)))
 
-def log_ratios(corpus: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
-    """Per gram: log-probability of its last symbol in toxic texts less that in ordinary ones.
+
+def _smoothed(count: Column, lower: Column, discount: float = DISCOUNT) -> Column:
+    """Absolute discounting of ``count`` by context; the mass taken off follows ``lower``."""
+    context = Window.partitionBy(F.shiftright("gram", 5))
+    kept, total = F.greatest(count - discount, F.lit(0.0)), F.sum(count).over(context)
+    return F.when(total > 0, (kept + (total - F.sum(kept).over(context)) * lower) / total).otherwise(lower)
+
+
+def log_ratios(grams: DataFrame) -> DataFrame:
+    """Per gram and model: log-probability of its last symbol in toxic texts less that in ordinary ones.
 
     Both classes back off to the whole corpus, and that to the number of contexts a symbol follows.
     """
-    contexts = (corpus > 0).reshape(-1, SYMBOLS).sum(0)
-    shared = _smoothed(corpus, _smoothed(contexts, np.full(SYMBOLS, 1 / SYMBOLS)))
-    toxic, ordinary = (np.log(_smoothed(c, shared, CLASS_DISCOUNT)) for c in (toxic, ordinary))
-    return (toxic - ordinary).astype(np.float32)
+    symbol = F.col("gram").bitwiseAND(F.lit(SYMBOLS - 1)).cast("int")
+    follows = np.zeros(SYMBOLS)
+    for row in grams.groupBy(symbol.alias("symbol")).count().collect():
+        follows[row["symbol"]] = row["count"]
+    kept = np.maximum(follows - DISCOUNT, 0)
+    lowest = (kept + (follows.sum() - kept.sum()) / SYMBOLS) / max(follows.sum(), 1)
+    shared = grams.withColumn("shared", _smoothed(F.col("corpus"), F.array(*map(F.lit, lowest.tolist()))[symbol]))
+
+    def ratio(folds: tuple[int, ...]) -> Column:
+        toxic, ordinary = (_smoothed(sum(F.col(f"{kind}_{k}") for k in folds), F.col("shared"), CLASS_DISCOUNT)
+                           for kind in ("toxic", "ordinary"))
+        return F.round((F.log(toxic) - F.log(ordinary)) * UNIT).cast("long")
 
+    return shared.select("gram", *(ratio(k).alias(m) for m, k in zip(MODELS, [(0, 2), (2,), (0,)])))
 
-def statistic(text: str | None, model: np.ndarray) -> float:
-    """What the log-ratios of a text's distinct words exceed ``LEAST_RATIO`` by, for the text's length.
 
-    A word's log-ratio is divided by the root of its length, the sum by the root of their number.
+def suspicious_words(words: DataFrame, ratios: DataFrame) -> DataFrame:
+    """``word``, a hash, and by model what its log-ratio exceeds ``LEAST_RATIO`` by, where one does.
+
+    A word's log-ratio is divided by the root of its length.
     """
-    symbols, grams = word_grams(text or "")
-    ends = np.flatnonzero(symbols == 0)
-    starts = np.concatenate([[0], ends[:-1] + 1])
-    lengths = ends - starts + 1
-    words = lengths > 1
-    if not words.any():
-        return 0.0
-    ratios = np.add.reduceat(model[grams], starts)[words] / np.sqrt(lengths[words])
-    _, distinct = np.unique(np.add.reduceat(grams, starts)[words], return_index=True)
-    return float(np.maximum(ratios[distinct] - LEAST_RATIO, 0).sum() / np.sqrt(len(distinct)))
+    short = np.zeros((len(MODELS), SHORT_GRAMS), np.int64)  # bounded by the number of symbols
+    few = ratios.filter(F.col("gram") < SHORT_GRAMS).toArrow()
+    short[:, few["gram"].to_numpy()] = [few[m].to_numpy() for m in MODELS]
+    short = words.sparkSession.sparkContext.broadcast(short)
+
+    def hashes(listed: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(xxh3_64_intdigest, listed), np.uint64, len(listed)).view(np.int64)
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            listed = batch.column("word").to_pylist()
+            if listed:
+                grams, starts = word_grams(listed)
+                known = np.where(grams < SHORT_GRAMS, short.value[:, np.minimum(grams, SHORT_GRAMS - 1)], 0)
+                sums = np.add.reduceat(known, starts, axis=1)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes(listed)), pa.array(np.diff(starts, append=len(grams))), *map(pa.array, sums)],
+                    ["word", "length", *MODELS])
+
+    def longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            listed = batch.column("word").to_pylist()
+            grams, starts = word_grams(listed)
+            owners = np.repeat(hashes(listed), np.diff(starts, append=len(grams)))
+            rest = grams >= SHORT_GRAMS
+            yield pa.RecordBatch.from_arrays([pa.array(owners[rest]), pa.array(grams[rest])], ["word", "gram"])
+
+    listed, sums = words.select("word"), ", ".join(f"{m} long" for m in MODELS)
+    rest = (listed.mapInArrow(longer, "word long, gram long").join(ratios, "gram")
+            .select("word", F.lit(0).cast("long").alias("length"), *MODELS))
+    whole = (listed.mapInArrow(begin, f"word long, length long, {sums}").unionByName(rest)
+             .groupBy("word").agg(F.sum("length").alias("length"), *(F.sum(m).alias(m) for m in MODELS)))
+    excess = lambda m: F.greatest(F.round(F.col(m) / F.sqrt("length") - LEAST_RATIO * UNIT), F.lit(0)).cast("long")
+    return whole.select("word", *(excess(m).alias(m) for m in MODELS)).filter(" + ".join(MODELS) + " > 0")
+
+
+def statistics(docs: DataFrame, suspicious: DataFrame) -> DataFrame:
+    """``doc_id, text_hash`` and the statistic by model of the texts that hold suspicious words.
+
+    It is the excess of a text's distinct words, divided by the root of their number.
+    """
+    slot = F.shiftrightunsigned("word", 64 - FILTER_BITS)
+    present = np.zeros(1 << FILTER_BITS, bool)  # bounded; the join decides on the words it lets through
+    present[suspicious.select(slot.alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
+    present = docs.sparkSession.sparkContext.broadcast(np.packbits(present))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.unpackbits(present.value).view(bool)
+        for batch in batches:
+            sizes, found = [], []
+            for text in batch.column("text").to_pylist():
+                words = set(text_words(text))
+                hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+                found.append(hashes[known[hashes >> np.uint64(64 - FILTER_BITS)]])
+                sizes.append(len(words))
+            at = np.repeat(np.arange(len(found)), [len(f) for f in found])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(at)), batch.column("text_hash").take(pa.array(at)),
+                 pa.array(np.array(sizes, np.int64)[at]),
+                 pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64))],
+                ["doc_id", "text_hash", "size", "word"])
+
+    held = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        find, "doc_id long, text_hash long, size long, word long")
+    return (held.join(suspicious, "word").distinct().groupBy("doc_id", "text_hash", "size")
+            .agg(*(F.sum(m).alias(m) for m in MODELS))
+            .select("doc_id", "text_hash", *((F.col(m) / UNIT / F.sqrt("size")).alias(m) for m in MODELS)))
 
 
 def fit_curve(values: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[float, float]:
@@ -158,40 +256,38 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Without labels of both kinds, every score is the share of toxic ones, 0.5 without any.
     """
     spark = docs.sparkSession
+    ship_package(spark)
+    folder = run_dir(spark, "toxicity")
+
+    def stored(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     known = (labels.filter(F.col("toxic").isNotNull() & (fold(F.col("doc_id")) != HELD_OUT))
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    numbered = docs.select("doc_id", "text", fold(F.col("doc_id")).alias("fold"))
-    learned = numbered.filter(F.col("fold") != HELD_OUT)
+    learned = docs.select("doc_id", "text", fold(F.col("doc_id")).alias("fold")).filter(F.col("fold") != HELD_OUT)
     # Joined alike at every size; labels grow with the corpus, so they are never broadcast.
     labelled = learned.join(known.hint("merge"), "doc_id").select(
-        "text", (F.col("fold") + F.when(F.col("toxic").cast("boolean"), 1).otherwise(0)).cast("int").alias("part"))
-    corpus = count_grams(docs.select("text", F.lit(0).alias("part")))[0]
-    ordinary_0, toxic_0, ordinary_2, toxic_2 = count_grams(labelled, 4)
-    ratios = lambda toxic, ordinary: log_ratios(corpus, toxic, ordinary)
-    models = spark.sparkContext.broadcast((
-        ratios(toxic_0 + toxic_2, ordinary_0 + ordinary_2),
-        {0: ratios(toxic_2, ordinary_2), 2: ratios(toxic_0, ordinary_0)}))
-
-    def unseen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        others = models.value[1]
-        for batch in batches:
-            texts, folds = batch.column("text").to_pylist(), batch.column("fold").to_pylist()
-            values = [statistic(t, others[k]) for t, k in zip(texts, folds)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values, pa.float64())], ["doc_id", "value"])
-
-    # Scored before the join, so that no text has to move again.
-    values = learned.mapInArrow(unseen, "doc_id long, value double")
-    steps = (values.join(known, "doc_id").groupBy(F.round(F.col("value") * 50).alias("step"))
+        "text", (F.col("fold") + F.when(F.col("toxic").cast("boolean"), 2).otherwise(1)).cast("int").alias("part"))
+    counted = count_words(docs.select("text", F.lit(0).alias("part"))).unionByName(count_words(labelled))
+    words = stored("words", counted.groupBy("word").agg(
+        *(F.sum(F.when(F.col("part") == i, F.col("n")).otherwise(0)).alias(c) for i, c in enumerate(COUNTS))))
+    ratios = stored("ratios", log_ratios(stored("grams", count_grams(words))))
+    values = stored("values", statistics(docs, stored("suspicious", suspicious_words(words, ratios))))
+
+    same = F.col("d.doc_id").eqNullSafe(F.col("v.doc_id")) & (F.col("d.text_hash") == F.col("v.text_hash"))
+    value = F.coalesce(F.when(F.col("fold") == 0, F.col("for_0")).otherwise(F.col("for_2")), F.lit(0.0))
+    steps = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fold(F.col("doc_id")).alias("fold"))
+             .join(known, "doc_id").alias("d").join(values.alias("v"), same, "left")
+             .groupBy(F.round(value * 50).alias("step"))
              .agg(F.sum("toxic").cast("long").alias("toxic"), F.count("*").alias("n")).toArrow())
     toxic, n = (steps[c].to_numpy().astype(float) for c in ("toxic", "n"))
     slope, offset = fit_curve(steps["step"].to_numpy() / 50, toxic, n - toxic)
 
-    @F.pandas_udf("double")
-    def probability(texts):
-        model = models.value[0]
-        return texts.map(lambda t: 1 / (1 + np.exp(-np.clip(slope * statistic(t, model) + offset, -30, 30))))
-
-    return docs.withColumn("score", probability(F.coalesce("text", F.lit(""))))
+    power = F.lit(slope) * F.coalesce("v.whole", F.lit(0.0)) + F.lit(offset)
+    same = F.col("d.doc_id").eqNullSafe(F.col("v.doc_id")) & (F.xxhash64("d.text") == F.col("v.text_hash"))
+    return docs.alias("d").join(values.alias("v"), same, "left").select(
+        "d.*", (1 / (1 + F.exp(-F.greatest(F.least(power, F.lit(30.0)), F.lit(-30.0))))).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, reject_at: float = REJECT_AT) -> DataFrame:

@@ -110,6 +110,16 @@ def test_toxic_words_are_learned(table):
     assert nothing.count() == 3
 
 
+def test_grams_stay_apart_in_a_large_vocabulary(spark):
+    listed = sorted({w for w in words(3, 60_000, "abcdefghijklmnopqrstuvwxyz")})
+    rows = [(w.upper().encode(), 1, 0, 0, 0, 0) for w in listed]
+    counts = toxicity.count_grams(spark.createDataFrame(
+        rows, "word binary, " + ", ".join(f"{c} long" for c in toxicity.COUNTS)))
+    expected = {(w[max(0, i - 8):i], w[i:i + 1]) for w in listed for i in range(len(w) + 1)}
+    assert len({context for context, _ in expected}) > 1 << 16
+    assert counts.count() == len(expected)
+
+
 def test_token_files_read_back(spark, table, scratch):
     import os
     from tokenizers import Tokenizer
