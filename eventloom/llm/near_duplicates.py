@@ -3,8 +3,9 @@
 A document is the set of its word shingles, and has one minwise token for each of a number
 of hash functions. In each of several independent trees, a node's documents branch by the
 minwise token of a function that the node's own path chooses; similar documents tend to
-take the same branches. Once a node is small, all its sets are compared in full. Documents
-linked at the threshold or above form the classes.
+take the same branches. Once a node is small, all its sets are compared in full; nodes that
+stay large are compared in full too, in pairs of blocks, before branching would part similar
+documents in every tree. Documents linked at the threshold or above form the classes.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ TREES = 14
 FIRST_DEPTH = 3  # nodes above this depth hold mostly unrelated documents and always branch
 TOKENS = 48
 NODE_SHINGLES = 1_500_000  # a node is small when its sets have no more shingles than this in total
-LAST_DEPTH = 40  # documents that still share a node have equal tokens throughout
+LAST_DEPTH = 4  # in some tree, 99.5 % of pairs at the threshold share a node this deep; one level more finds 98.3 %
 MIX = np.uint64(0x9E3779B97F4A7C15)
 MIX_2 = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -138,26 +139,24 @@ def _small_nodes(members: DataFrame, sets: DataFrame) -> DataFrame:
     done, tokens = [], sets.select("key", "tokens").dropDuplicates(["key"])
     for depth in range(FIRST_DEPTH, LAST_DEPTH + 1):
         nodes = members.groupBy("node").agg(
-            F.count("*").alias("n"), F.sum("n_shingles").alias("total"), F.min("key").alias("first"),
+            F.count("*").alias("n"), F.sum("n_shingles").alias("total"),
             F.sum(F.xxhash64("key").cast("decimal(20,0)")).alias("signature")).filter("n > 1")
-        fits = F.col("total") <= NODE_SHINGLES
+        fits = (F.col("total") <= NODE_SHINGLES)
         # Trees often end in nodes with the same members, which are compared once.
         once = nodes.filter(fits).groupBy("n", "signature").agg(F.min("node").alias("node")).select("node")
         done.append(members.join(once, "node").select("node", "key"))
-        large = nodes.filter(~fits).select("node", "total", "first").checkpoint()
+        large = nodes.filter(~fits).select("node", "n", "total").checkpoint()
         if large.isEmpty():
             break
         members = members.join(large, "node")
         if depth < LAST_DEPTH:
             members = (members.join(tokens, "key").select("node", "key", "n_shingles", "tokens")
                        .mapInArrow(_descend, "node long, key binary, n_shingles long").checkpoint())
-        else:  # equal in every token: each is compared with its block and with the node's first set
-            blocks = F.ceil(F.col("total") / NODE_SHINGLES).cast("int")
-            own = F.array(F.pmod(F.hash("key"), blocks))
-            everywhere = F.sequence(F.lit(0), blocks - 1)
-            done.append(members.withColumn("block", F.explode(
-                F.when(F.col("key") == F.col("first"), everywhere).otherwise(own)))
-                .select(F.xxhash64("node", "block").alias("node"), "key"))
+        else:  # any two blocks meet in a node of their own, so every pair is compared
+            blocks = F.least(F.ceil(2 * F.col("total") / NODE_SHINGLES), F.col("n")).cast("int")
+            done.append(members.withColumn("own", F.pmod(F.hash("key"), blocks))
+                        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).filter("own != other")
+                        .select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "key"))
     found = done[0]
     for part in done[1:]:
         found = found.unionByName(part)
