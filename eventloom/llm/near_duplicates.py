@@ -141,7 +141,7 @@ def _small_nodes(members: DataFrame, sets: DataFrame) -> DataFrame:
         nodes = members.groupBy("node").agg(
             F.count("*").alias("n"), F.sum("n_shingles").alias("total"),
             F.sum(F.xxhash64("key").cast("decimal(20,0)")).alias("signature")).filter("n > 1")
-        fits = (F.col("total") <= NODE_SHINGLES)
+        fits = (F.col("total") <= NODE_SHINGLES) | (F.col("n") == 2)  # two sets can't be shared out further
         # Trees often end in nodes with the same members, which are compared once.
         once = nodes.filter(fits).groupBy("n", "signature").agg(F.min("node").alias("node")).select("node")
         done.append(members.join(once, "node").select("node", "key"))
