@@ -3,7 +3,8 @@
 Numbers, units and names become typed placeholders, so a benchmark question is found in a
 document even after its values were changed. Windows of such templates are joined by hash;
 a match counts only if the values fit together: equal slots of the question must be equal
-in the document too, and different ones different.
+in the document too, and different ones different. Windows that are mostly placeholders
+match only word for word.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from ..shipping import ship_package
 from ..sources.tables import read_table
 
 WINDOW = 10  # words; a shorter question is one window of its own length
-LEAST_LITERAL = 0.5  # share of a window's words that must not be placeholders
+LEAST_LITERAL = 0.5  # share of a window's words that must not be placeholders, else their values count too
 FILTER_BITS = 22  # size of the table that tells most foreign windows apart before the join
 ENDS = frozenset(".!?:;\n\"“”(")  # a capital behind one of these tells nothing
 TOKEN = re.compile(rf"[^\W_]+(?:[.,]\d+)*|[%€$£°]|[{''.join(sorted(ENDS))}]")
@@ -33,6 +34,7 @@ UNITS = frozenset(
 MIX = np.uint64(0x9E3779B97F4A7C15)
 WORD, CAPITAL, NUMBER, END = range(4)  # the two lowest bits of a token's code; a number has no others
 UNIT, NAME = 4, 8
+LINE = END | 4  # the end of a line
 KIND = np.uint64(3)
 FIELDS = "hash long, slots array<string>"
 
@@ -40,17 +42,18 @@ FIELDS = "hash long, slots array<string>"
 @lru_cache(500_000)
 def _code(token: str) -> int:
     if token in ENDS:
-        return END
+        return LINE if token == "\n" else END
     if token[0].isdigit():
         return NUMBER
     return xxh3_64_intdigest(token.lower()) & ~3 | (CAPITAL if token[0].isupper() and token[1:].islower() else WORD)
 
 
-def template(text: str | None) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """A text's words, the codes of its template, and which of them are placeholders."""
+def template(text: str | None) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """A text's words, the codes of its template, which of them are placeholders, and each word's line."""
     tokens = TOKEN.findall(text or "")
     codes = np.fromiter(map(_code, tokens), np.uint64, len(tokens))
-    ends = codes == END
+    ends = codes & KIND == END
+    lines = (codes == LINE).cumsum()[~ends]
     opening = np.concatenate([[True], ends[:-1]])[:len(codes)][~ends]
     words, codes = [t for t in tokens if t not in ENDS] if ends.any() else tokens, codes[~ends]
     numbers, names = codes == NUMBER, (codes & KIND == CAPITAL) & ~opening
@@ -59,7 +62,7 @@ def template(text: str | None) -> tuple[list[str], np.ndarray, np.ndarray]:
         units[i] = words[i].lower() in UNITS
     codes = codes & ~KIND
     codes[numbers], codes[names], codes[units] = NUMBER, NAME, UNIT
-    return words, codes, numbers | names | units
+    return words, codes, numbers | names | units, lines
 
 
 def window_hashes(codes: np.ndarray, lengths: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
@@ -74,10 +77,26 @@ def window_hashes(codes: np.ndarray, lengths: Iterable[int]) -> Iterator[tuple[i
         yield length, ((hashes + np.uint64(length)) ^ (hashes >> np.uint64(32))) * MIX
 
 
-def _values(words: list[str], slots: np.ndarray, start: int, length: int) -> list[str] | None:
-    """The values behind the placeholders of a window, None if it has too few other words."""
-    places = np.flatnonzero(slots[start:start + length])
-    return [words[start + i].lower() for i in places] if length - len(places) >= LEAST_LITERAL * length else None
+def text_windows(words: list[str], codes: np.ndarray, slots: np.ndarray,
+                 lengths: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """As ``window_hashes``, but where placeholders prevail the hash is that of the words themselves."""
+    before = np.concatenate([[0], slots.cumsum()])
+    exact = None
+    for at, (length, hashes) in enumerate(window_hashes(codes, lengths)):
+        vague = length - (before[length:] - before[:-length]) < LEAST_LITERAL * length
+        if vague.any():
+            if exact is None:
+                spelled = codes.copy()
+                for i in np.flatnonzero(slots):
+                    spelled[i] = xxh3_64_intdigest(words[i].lower()) & ~3
+                exact = [h for _, h in window_hashes(spelled, lengths)]
+            hashes = np.where(vague, ~exact[at], hashes)
+        yield length, hashes
+
+
+def _values(words: list[str], slots: np.ndarray, start: int, length: int) -> list[str]:
+    """The values behind the placeholders of a window."""
+    return [words[start + i].lower() for i in np.flatnonzero(slots[start:start + length])]
 
 
 def _batch(rows: list[tuple], like: pa.RecordBatch, keys: list[str], more: list[tuple[str, pa.DataType]]) -> pa.RecordBatch:
@@ -96,12 +115,10 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for i, text in enumerate(batch.column("text").to_pylist()):
-                words, codes, slots = template(text)
-                for length, hashes in window_hashes(codes, [min(WINDOW, len(words))] if words else []):
+                words, codes, slots, _ = template(text)
+                for length, hashes in text_windows(words, codes, slots, [min(WINDOW, len(words))] if words else []):
                     for start, value in enumerate(hashes.view(np.int64)):
-                        values = _values(words, slots, start, length)
-                        if values is not None:
-                            rows.append((i, value, values, length))
+                        rows.append((i, value, _values(words, slots, start, length), length))
             yield _batch(rows, batch, ["item_id"], more)
 
     return (benchmark.select("item_id", "text").mapInArrow(cut, f"item_id long, {FIELDS}, length int")
@@ -135,12 +152,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for i, text in enumerate(batch.column("text").to_pylist()):
-                words, codes, slots = template(text)
-                for length, hashes in window_hashes(codes, lengths):
-                    for start in np.flatnonzero(known[hashes >> np.uint64(64 - FILTER_BITS)]):
-                        values = _values(words, slots, start, length)
-                        if values is not None:
-                            rows.append((i, hashes[start].view(np.int64), values))
+                words, codes, slots, lines = template(text)
+                for length, hashes in text_windows(words, codes, slots, lengths):
+                    found = known[hashes >> np.uint64(64 - FILTER_BITS)]
+                    for start in np.flatnonzero(found):
+                        rows.append((i, hashes[start].view(np.int64), _values(words, slots, start, length)))
             yield _batch(rows, batch, ["doc_id", "text_hash"], more)
 
     held = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
