@@ -4,7 +4,7 @@ Numbers, units and names become typed placeholders, so a benchmark question is f
 document even after its values were changed. Windows of such templates are joined by hash;
 a match counts only if the values fit together: equal slots of the question must be equal
 in the document too, and different ones different. Windows that are mostly placeholders
-match only word for word.
+match only word for word, and questions shorter than a window only as whole lines.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from xxhash import xxh3_64_intdigest
 from ..shipping import ship_package
 from ..sources.tables import read_table
 
-WINDOW = 10  # words; a shorter question is one window of its own length
+WINDOW = 10  # words; a shorter question is one window of its own length, found only as whole lines
 LEAST_LITERAL = 0.5  # share of a window's words that must not be placeholders, else their values count too
 FILTER_BITS = 22  # size of the table that tells most foreign windows apart before the join
 ENDS = frozenset(".!?:;\n\"“”(")  # a capital behind one of these tells nothing
@@ -94,6 +94,12 @@ def text_windows(words: list[str], codes: np.ndarray, slots: np.ndarray,
         yield length, hashes
 
 
+def whole_lines(lines: np.ndarray, length: int) -> np.ndarray:
+    """Which windows of so many words begin and end where a line does."""
+    edges = np.concatenate([[True], lines[1:] != lines[:-1], [True]])
+    return edges[:-length] & edges[length:]
+
+
 def _values(words: list[str], slots: np.ndarray, start: int, length: int) -> list[str]:
     """The values behind the placeholders of a window."""
     return [words[start + i].lower() for i in np.flatnonzero(slots[start:start + length])]
@@ -155,6 +161,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 words, codes, slots, lines = template(text)
                 for length, hashes in text_windows(words, codes, slots, lengths):
                     found = known[hashes >> np.uint64(64 - FILTER_BITS)]
+                    if length < WINDOW:
+                        found &= whole_lines(lines, length)
                     for start in np.flatnonzero(found):
                         rows.append((i, hashes[start].view(np.int64), _values(words, slots, start, length)))
             yield _batch(rows, batch, ["doc_id", "text_hash"], more)

@@ -15,3 +15,8 @@ def test_items_of_numbers_and_names_are_found_word_for_word(table):
     names = "the Anna Omar Lucia Piotr Wei Ines Jonas Amina Karl Rosa"
     docs = [(1, f"see {sums} here"), (2, f"see {other} here"), (3, f"we met {names} today"), (4, names.replace("Wei", "Bo"))]
     assert found(table, [(1, sums), (2, names)], docs) == {1: [1], 3: [2]}
+
+
+def test_short_items_are_found_only_as_whole_lines(table):
+    docs = [(1, "yes we know what is it about"), (2, "first line\nWhat is it?\nlast line"), (3, "Yes"), (4, "oh yes")]
+    assert found(table, [(1, "Yes"), (2, "What is it?")], docs) == {2: [2], 3: [1]}
