@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..shipping import ship_package
 from ..sources.tables import read_table
 
-FRAME, OPEN, ARTICLE = 0, 1, 2
+FRAME, OPEN, ARTICLE, MARKED = 0, 1, 2, 3  # marked: frame by class or id, unless an article is found inside
 FRAME_TAGS = frozenset(
     "head title nav footer aside form script style noscript template iframe object svg canvas button select "
     "textarea dialog menu".split())
@@ -49,12 +49,17 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[int, str]] = []
         self.text: list[str] = []
         self.frame: list[str] = []  # the open element that is frame, and those of its name within
+        self.marked: list[str] = []  # likewise for one that only its class or id marks
+        self.marked_from = 0  # its first line
+        self.marked_articles = 0  # open articles that belong to it
+        self.article_seen = False
         self.articles = 0
 
     def _end_block(self) -> None:
         line = " ".join("".join(self.text).split())
         if line:
-            self.lines.append((FRAME if self.frame else ARTICLE if self.articles else OPEN, line))
+            zone = FRAME if self.frame else MARKED if self.marked else ARTICLE if self.articles else OPEN
+            self.lines.append((zone, line))
         self.text = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -62,34 +67,63 @@ class _Lines(HTMLParser):
             self._end_block()
             if self.frame and self.frame[0] in SELF_CLOSING:
                 self.frame = []
+            if self.marked and self.marked[0] in SELF_CLOSING:
+                self.marked = []
         if tag in VOID_TAGS:
             return
         if self.frame:
             if tag == self.frame[0]:
                 self.frame.append(tag)
-        elif self._is_frame(tag, dict(attrs)):
+            return
+        attrs = dict(attrs)
+        words = re.findall(r"[a-z]+", f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower())
+        named = not FRAME_WORDS.isdisjoint(words)
+        if self._is_frame(tag, attrs):
             self._end_block()
             self.frame = [tag]
         elif tag in ("article", "main"):
-            self.articles += 1
+            # The page's own article shows that what surrounds it is a wrapper; later ones may be comments or teasers.
+            if self.marked and not named and (tag == "main" or not self.article_seen):
+                self.lines[self.marked_from:] = [
+                    (OPEN if zone == MARKED else zone, line) for zone, line in self.lines[self.marked_from:]]
+                self.marked = []
+            if self.marked:
+                self.marked_articles += 1
+            else:
+                self.articles += 1
+                self.article_seen = True
+        elif self.marked:
+            if tag == self.marked[0]:
+                self.marked.append(tag)
+        elif named and tag not in ("html", "body"):
+            self._end_block()
+            self.marked, self.marked_from, self.marked_articles = [tag], len(self.lines), 0
 
     def _is_frame(self, tag: str, attrs: dict[str, str | None]) -> bool:
+        """Whether an element is frame by its nature, whatever it holds."""
         if tag in ("html", "body", "article", "main"):
             return False
-        if tag in FRAME_TAGS or tag == "header" and not self.articles or "hidden" in attrs:
-            return True
-        words = re.findall(r"[a-z]+", f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower())
-        return not FRAME_WORDS.isdisjoint(words) or (attrs.get("role") or "").lower() in FRAME_ROLES
+        return (tag in FRAME_TAGS or tag == "header" and not self.articles or "hidden" in attrs
+                or (attrs.get("role") or "").lower() in FRAME_ROLES)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE_TAGS or self.frame and tag == self.frame[0]:
+        if tag not in INLINE_TAGS or tag in self.frame[:1] or tag in self.marked[:1]:
             self._end_block()
         if self.frame:
             if tag == self.frame[0]:
                 self.frame.pop()
-            elif tag in ("article", "main", "body"):
-                self.frame = []
-        if not self.frame and tag in ("article", "main"):
+                return
+            if tag not in ("article", "main", "body"):
+                return
+            self.frame = []
+        if self.marked:
+            if tag == self.marked[0]:
+                self.marked.pop()
+            elif tag in ("article", "main") and self.marked_articles:
+                self.marked_articles -= 1
+            elif tag == "body" or tag in ("article", "main") and self.articles:
+                self.marked = []
+        if not self.marked and tag in ("article", "main"):
             self.articles = max(0, self.articles - 1)
 
     def handle_data(self, data: str) -> None:
@@ -98,6 +132,7 @@ class _Lines(HTMLParser):
     def close(self) -> None:
         super().close()
         self._end_block()
+        self.lines = [(FRAME if zone == MARKED else zone, line) for zone, line in self.lines]
 
 
 def page_lines(html: str | None) -> list[tuple[int, str]]:
