@@ -4,7 +4,7 @@ Each paragraph is hashed to a wide vector and a document's fingerprint is the su
 paragraphs' vectors, lane by lane, modulo a power of two. So the order of paragraphs does
 not matter, and a paragraph is added or removed by adding or subtracting its vector.
 
-``SKETCH`` lanes of 16 bits hold signed counts of the paragraph's word pairs, whose
+``SKETCH`` lanes of 64 bits hold signed counts of the paragraph's word pairs, whose
 correlation estimates how much two texts share; ``IDENTITY`` lanes of 64 bits hold a
 strong hash of the whole paragraph and decide equality.
 """
@@ -29,25 +29,25 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def paragraph_vector(paragraph: str) -> tuple[np.ndarray, np.ndarray]:
-    """Sketch (int16) and identity (uint64) lanes of one paragraph."""
+    """Sketch (int64) and identity (uint64) lanes of one paragraph."""
     data = paragraph.encode("utf-8", "surrogatepass")
     words = np.fromiter(map(crc32, data.split()), np.uint64)
     pairs = words[:-1] * MIX + words[1:] if len(words) > 1 else words
     pairs = (pairs ^ (pairs >> np.uint64(29))) * MIX >> np.uint64(40)
     lanes = np.bincount(pairs % np.uint64(2 * SKETCH), minlength=2 * SKETCH)
     identity = np.frombuffer(hashlib.blake2b(data, digest_size=8 * IDENTITY).digest(), np.uint64)
-    return (lanes[:SKETCH] - lanes[SKETCH:]).astype(np.int16), identity
+    return (lanes[:SKETCH] - lanes[SKETCH:]).astype(np.int64), identity
 
 
 def add(fingerprint: str, other: str, sign: int = 1) -> str:
     """The fingerprint with the paragraphs of ``other`` added, or removed for ``sign=-1``."""
     (a, x), (b, y) = _unpack(fingerprint), _unpack(other)
-    return _pack(a + np.int16(sign) * b, x + y if sign > 0 else x - y)
+    return _pack(a + np.int64(sign) * b, x + y if sign > 0 else x - y)
 
 
 def fingerprint(text: str | None) -> str:
     """Base64 of the summed lanes. A text without any character, or a null, has all lanes zero."""
-    sketch, identity = np.zeros(SKETCH, np.int16), np.zeros(IDENTITY, np.uint64)
+    sketch, identity = np.zeros(SKETCH, np.int64), np.zeros(IDENTITY, np.uint64)
     for paragraph in text.split("\n") if text else ():
         a, b = paragraph_vector(paragraph)
         sketch += a
@@ -61,7 +61,7 @@ def _pack(sketch: np.ndarray, identity: np.ndarray) -> str:
 
 def _unpack(value: str) -> tuple[np.ndarray, np.ndarray]:
     data = base64.b64decode(value)
-    return np.frombuffer(data, np.int16, offset=8 * IDENTITY), np.frombuffer(data, np.uint64, IDENTITY)
+    return np.frombuffer(data, np.int64, offset=8 * IDENTITY), np.frombuffer(data, np.uint64, IDENTITY)
 
 
 def likeness(one: str, other: str) -> float:
