@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,22 +35,34 @@ WORD, CAPITAL, NUMBER, END = range(4)  # the two lowest bits of a token's code;
 UNIT, NAME = 4, 8
 LINE = END | 4  # the end of a line
 KIND = np.uint64(3)
+REMEMBERED = 500_000  # tokens
 FIELDS = "hash long, slots array<string>"
 
 
-@lru_cache(500_000)
-def _code(token: str) -> int:
-    if token in ENDS:
-        return LINE if token == "\n" else END
-    if token[0].isdigit():
-        return NUMBER
-    return xxh3_64_intdigest(token.lower()) & ~3 | (CAPITAL if token[0].isupper() and token[1:].islower() else WORD)
+class _Codes(dict):
+    """The code of every token met lately."""
+
+    def __missing__(self, token: str) -> int:
+        if token in ENDS:
+            code = LINE if token == "\n" else END
+        elif token[0].isdigit():
+            code = NUMBER
+        else:
+            kind = CAPITAL if token[0].isupper() and token[1:].islower() else WORD
+            code = xxh3_64_intdigest(token.lower()) & ~3 | kind
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[token] = code
+        return code
+
+
+_codes = _Codes()
 
 
 def template(text: str | None) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
     """A text's words, the codes of its template, which of them are placeholders, and each word's line."""
     tokens = TOKEN.findall(text or "")
-    codes = np.fromiter(map(_code, tokens), np.uint64, len(tokens))
+    codes = np.fromiter(map(_codes.__getitem__, tokens), np.uint64, len(tokens))
     ends = codes & KIND == END
     lines = (codes == LINE).cumsum()[~ends]
     opening = np.concatenate([[True], ends[:-1]])[:len(codes)][~ends]

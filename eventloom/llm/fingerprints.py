@@ -4,9 +4,10 @@ Each paragraph is hashed to a wide vector and a document's fingerprint is the su
 paragraphs' vectors, lane by lane, modulo a power of two. So the order of paragraphs does
 not matter, and a paragraph is added or removed by adding or subtracting its vector.
 
-``SKETCH`` lanes of 64 bits hold signed counts of the paragraph's word pairs, whose
-correlation estimates how much two texts share; ``IDENTITY`` lanes of 64 bits hold a
-strong hash of the whole paragraph and decide equality.
+``SKETCH`` lanes of 64 bits hold signed counts of the paragraph's word pairs, and of a short
+paragraph's groups of three bytes too, whose correlation estimates how much two texts share;
+``IDENTITY`` lanes of 64 bits hold a strong hash of the whole paragraph and decide equality.
+They are as wide as a sum must be so that nobody can find other paragraphs with the same one.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from pyspark.sql import DataFrame
 from ..shipping import ship_package
 
 SKETCH = 128
-IDENTITY = 4
+IDENTITY = 16
+SHORT = 8  # words
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -33,9 +35,12 @@ def paragraph_vector(paragraph: str) -> tuple[np.ndarray, np.ndarray]:
     data = paragraph.encode("utf-8", "surrogatepass")
     words = np.fromiter(map(crc32, data.split()), np.uint64)
     pairs = words[:-1] * MIX + words[1:] if len(words) > 1 else words
+    if len(words) <= SHORT:
+        spelled = np.frombuffer(b"\2" + data + b"\3", np.uint8).astype(np.uint64)
+        pairs = np.append(pairs, spelled[:-2] + 256 * spelled[1:-1] + 65536 * spelled[2:])
     pairs = (pairs ^ (pairs >> np.uint64(29))) * MIX >> np.uint64(40)
     lanes = np.bincount(pairs % np.uint64(2 * SKETCH), minlength=2 * SKETCH)
-    identity = np.frombuffer(hashlib.blake2b(data, digest_size=8 * IDENTITY).digest(), np.uint64)
+    identity = np.frombuffer(hashlib.shake_128(data).digest(8 * IDENTITY), np.uint64)
     return (lanes[:SKETCH] - lanes[SKETCH:]).astype(np.int64), identity
 
 

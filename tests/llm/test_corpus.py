@@ -129,7 +129,6 @@ def test_token_files_read_back(spark, table, scratch):
     rows = [(9 - i, t, "s") for i, t in enumerate(texts)] + [(None, "no id", "s"), (9, texts[0], "s")]
     tokens.write_tokens(table(DOCS, *rows), f"{scratch}/ids", path)
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     start, expected = 0, []
     for key, text, _ in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0)):
         ids = plain.encode(text or "", add_special_tokens=False).ids + [tokens.END_ID]
