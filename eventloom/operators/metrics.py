@@ -62,13 +62,7 @@ def ingest_health(rpc_log: DataFrame, max_reconnects: int = DEFAULT_MAX_RECONNEC
               .when((F.col("calls") > 0) & (rate > max_failure_rate), "degraded")
               .when(F.col("reconnects") > max_reconnects, "degraded")
               .otherwise("healthy"))
-    message = (F.when(F.col("reconnects") > 2 * max_reconnects,
-                      F.format_string("Too many reconnections: %d", F.col("reconnects")))
-               .when((F.col("calls") > 0) & (rate > max_failure_rate),
-                     F.format_string("High RPC failure rate: %d of %d calls failed", F.col("failures"), F.col("calls")))
-               .when(F.col("reconnects") > max_reconnects,
-                     F.format_string("Elevated reconnections: %d", F.col("reconnects")))
-               .otherwise("All systems operational"))
+    message = F.format_string("%d of %d calls failed, %d reconnects", "failures", "calls", "reconnects")
     return per.select("source", "calls", "failures", "reconnects", status.alias("status"),
                       message.alias("message"))
 

@@ -182,11 +182,7 @@ SELECT source, calls, failures, reconnects,
        CASE WHEN reconnects > 20 THEN 'unhealthy'
             WHEN calls > 0 AND failures / calls > 0.5 THEN 'degraded'
             WHEN reconnects > 10 THEN 'degraded' ELSE 'healthy' END AS status,
-       CASE WHEN reconnects > 20 THEN 'Too many reconnections: ' || reconnects
-            WHEN calls > 0 AND failures / calls > 0.5
-                 THEN 'High RPC failure rate: ' || failures || ' of ' || calls || ' calls failed'
-            WHEN reconnects > 10 THEN 'Elevated reconnections: ' || reconnects
-            ELSE 'All systems operational' END AS message
+       failures || ' of ' || calls || ' calls failed, ' || reconnects || ' reconnects' AS message
 FROM per"""
 
 REDELIVERY_STATS_SQL = """

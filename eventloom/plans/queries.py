@@ -124,13 +124,14 @@ def field_predicate(path: str, op: str, value) -> Column:
     number = _numeric_param(value)
     if number is not None:
         text = F.variant_get(field, "$", "string")
-        whole = text.rlike(r"^-?[0-9]+\z")
-        is_number = kind.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL.*|FLOAT|DOUBLE)$")
-        fraction = F.try_variant_get(field, "$", "double")
+        whole, point = text.rlike(r"^-?[0-9]+\z"), text.rlike(r"^-?[0-9]*\.[0-9]+\z")
+        is_number = kind.rlike(r"^(DECIMAL.*|FLOAT|DOUBLE)$")
         compare = {"=": lambda a, b: a == b, ">": lambda a, b: a > b, ">=": lambda a, b: a >= b,
                    "<": lambda a, b: a < b, "<=": lambda a, b: a <= b}[op]
+        # As exact decimals where both fit, else as floating-point numbers.
+        exact = compare(text.try_cast("decimal(38,18)"), F.lit(str(number)).try_cast("decimal(38,18)"))
         matches = F.when(whole, _compare_whole(text, op, number)).when(
-            is_number, compare(fraction, F.lit(float(number))))
+            point | is_number, F.coalesce(exact, compare(text.try_cast("double"), F.lit(float(number)))))
         return F.coalesce(matches, F.lit(False))
     if op != "=":
         raise ValueError("text values only compare with '='")

@@ -9,7 +9,7 @@ tight for slot-range reads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -96,11 +96,18 @@ def write_quarantine(rejects: DataFrame, target: str) -> None:
     rejects.write.mode("append").partitionBy("reject_reason").parquet(target)
 
 
+def json_with_data(*fields: Column | str) -> Column:
+    """An object of ``fields``, the event's ``data`` and its time. ``data`` is JSON text and goes in as it is,
+    since events may be nested deeper than Spark's JSON parser allows."""
+    first = F.to_json(F.struct(*fields))
+    return F.concat(F.lit("{"), F.concat_ws(
+        ",", F.nullif(F.substr(first, F.lit(2), F.length(first) - 2), F.lit("")), F.concat(F.lit('"data":'), "data"),
+        F.concat(F.lit('"timestamp":"'), rfc3339(F.col("timestamp")), F.lit('"'))), F.lit("}"))
+
+
 def documents(events: DataFrame) -> DataFrame:
     """``_id, document``: one JSON document per event with ``data`` nested as an object."""
-    doc = F.to_json(F.struct(
-        F.col("id").alias("_id"), "slot", "signature", "event_name", "program_id",
-        F.parse_json("data").alias("data"), rfc3339(F.col("timestamp")).alias("timestamp")))
+    doc = json_with_data(F.col("id").alias("_id"), "slot", "signature", "event_name", "program_id")
     return events.select(F.col("id").alias("_id"), doc.alias("document"))
 
 
@@ -111,9 +118,7 @@ def write_documents(docs: DataFrame, target: str) -> None:
 
 def topic_messages(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``topic, key, value`` messages (plus ``keep`` columns): topic is the event name, key the signature."""
-    value = F.to_json(F.struct(
-        "event_name", "signature", "program_id", F.parse_json("data").alias("data"),
-        rfc3339(F.col("timestamp")).alias("timestamp")))
+    value = json_with_data("event_name", "signature", "program_id")
     return events.select(F.col("event_name").alias("topic"), F.col("signature").alias("key"),
                          value.alias("value"), *keep)
 

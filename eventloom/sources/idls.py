@@ -31,16 +31,21 @@ def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is no JSON")
+
+
 def _strict_json(text: Column) -> Column:
     """The text's JSON value written anew, null unless the whole text is one value.
 
     Spark's own parsers pass over text behind the value and refuse objects that repeat a key,
-    of which the last counts here. The schema folder has few files.
+    of which the last counts here. Python's also takes NaN and infinities, which JSON has not,
+    and gives up on values nested too deep. The schema folder has few files.
     """
     def strict(content):
         try:
-            return json.dumps(json.loads(content))
-        except (TypeError, ValueError):
+            return json.dumps(json.loads(content, parse_constant=_no_constant))
+        except (TypeError, ValueError, RecursionError):
             return None
     return F.udf(strict, "string")(text)
 
@@ -51,7 +56,7 @@ def parsed_files(idl_files: DataFrame, folder: str = SCHEMA_FOLDER) -> DataFrame
     status is the first that applies: ignored, malformed, no_address, no_events,
     superseded, loaded.
     """
-    doc = F.parse_json(F.col("content"))
+    doc = F.try_parse_json(F.col("content"))
     # The schema folder is configuration-sized: one partition, so the
     # per-address window below needs no shuffle.
     df = (idl_files.select("path", _strict_json(F.col("content")).alias("content")).coalesce(1)
