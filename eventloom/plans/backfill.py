@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..operators import backfill as bf
 from ..session import run_dir
 from ..sinks import files
+from ..sinks.table import EventTable, add_archive_events
 from ..sources import transactions as tx
 from .archive import ENVELOPE_CTE
 from .inputs import Inputs
@@ -52,9 +53,12 @@ def lookup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_backfill(inp: Inputs, store: str, limit: int = bf.DEFAULT_LIMIT,
-                 commitment: str = tx.DEFAULT_COMMITMENT, summary_path: str | None = None) -> DataFrame:
+                 commitment: str = tx.DEFAULT_COMMITMENT, summary_path: str | None = None,
+                 table: EventTable | None = None) -> DataFrame:
     """One backfill run into ``store``; returns the event rows it added.
 
+    Events go to ``table`` if given, which live indexing may fill too, else to a plain table of the store.
+
     The run's summary goes to ``summary_path``, by default a new folder under
     ``store/summaries``, so earlier runs' summaries are kept.
     """
@@ -83,7 +87,8 @@ def run_backfill(inp: Inputs, store: str, limit: int = bf.DEFAULT_LIMIT,
     read = inp.txns.join(found.select("signature"), "signature", "left_semi")
     events = inp.index(tx.successful_transactions(read))
     events = events.join(todo, ["program_id", "signature"], "left_semi")
-    added = files.write_events(spark, events, f"{store}/events", unique_ids=True)
+    added = (add_archive_events(table, events) if table
+             else files.write_events(spark, events, f"{store}/events", unique_ids=True))
 
     processed = todo.join(found.select("signature", "err", "received_at"), "signature")
     processed.select("program_id", "signature", F.col("err").isNotNull().alias("failed"), "received_at") \

@@ -51,18 +51,12 @@ def append_events(events: DataFrame, table: str, order_column: str = "slot") ->
      .write.mode("append").options(**BLOOM_OPTIONS).partitionBy("event_date").parquet(table))
 
 
-def overwrite_batch(rows: DataFrame, path: str, query_id: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
+def overwrite_batch(rows: DataFrame, path: str, query_id: str, batch_id: int) -> None:
     """Writes one micro-batch's rows as partitions of its own and replaces only those, so writing
     the same batch again leaves one copy."""
     (rows.withColumns({"query_id": F.lit(query_id), "batch_id": F.lit(batch_id).cast("long")})
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**BLOOM_OPTIONS)
-     .partitionBy(*by, "query_id", "batch_id").parquet(path))
-
-
-def write_events_batch(events: DataFrame, table: str, query_id: str, batch_id: int) -> None:
-    """Writes one micro-batch's live events by day. They have no slot, so signatures spread a day over tasks."""
-    rows = events.repartitionByRange("event_date", "signature").sortWithinPartitions("event_date", "signature")
-    overwrite_batch(rows, table, query_id, batch_id, by=("event_date",))
+     .partitionBy("query_id", "batch_id").parquet(path))
 
 
 def write_events(spark: SparkSession, events: DataFrame, table: str,
