@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import decode as dec
+from ..operators.accounts import INDEX_COLUMNS, named_accounts, write_account_index
 from ..operators.indexing import identified_events
 from ..operators.store import events_exist as exist, first_event_per_signature as first_per_sig
+from ..operators.tracing import busiest_sender, reachable_accounts
 from ..sinks import files
 from ..session import run_dir
 from .inputs import Inputs
@@ -194,14 +196,35 @@ TRANSFER_SCHEMA = T.StructType([
 ])
 
 
-def typed_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed columns of every decoded Transfer event of every program that defines one."""
+def typed_transfers(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed columns of every decoded Transfer event of every program that defines one.
+
+    ``keep`` names more columns of the undecoded event rows."""
     inp = Inputs(spark, data_dir)
-    out = _typed(inp, name="Transfer", keep=("id", "event_name", "program_id"))
+    out = _typed(inp, name="Transfer", keep=("id", "event_name", "program_id", *keep))
     if out is None:
-        return spark.createDataFrame([], TRANSFER_SCHEMA)
+        return spark.createDataFrame([], T.StructType(
+            [*TRANSFER_SCHEMA.fields, *(inp.archive_matches.schema[c] for c in keep)]))
     return out.select("id", "event_name", "program_id", "from", "to",
-                      F.col("amount").cast("decimal(20,0)").alias("amount"))
+                      F.col("amount").cast("decimal(20,0)").alias("amount"), *keep)
+
+
+def trace_funds(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+    """All accounts that funds of ``source`` (by default the busiest sender) can have reached through later transfers."""
+    transfers = typed_transfers(spark, data_dir, keep=("slot",)).select("from", "to", "slot", "amount").checkpoint()
+    source = busiest_sender(transfers) if source is None else source
+    if source is None:  # there are no transfers
+        return spark.createDataFrame([], "account string, hops int, first_slot long")
+    return reachable_accounts(transfers.filter("amount > 0"), source)
+
+
+def account_history_index(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
+    """Writes the index from accounts to the archive's events that name them, and returns its rows."""
+    inp = Inputs(spark, data_dir)
+    target = index or run_dir(spark, "accounts")
+    write_account_index(named_accounts(inp.archive_matches, inp.entries), target)
+    schema = "account string, id string, path string, event_name string, slot long, timestamp timestamp, bucket int"
+    return spark.read.schema(schema).parquet(target).select(*INDEX_COLUMNS)
 
 
 def typed_events(spark: SparkSession, data_dir: str, event_name: str = "px_PriceUpdate") -> DataFrame:
