@@ -56,11 +56,12 @@ def pending_signatures(listing: DataFrame, done: DataFrame) -> DataFrame:
 
 
 def lookup_transactions(signatures: DataFrame, responses: DataFrame) -> DataFrame:
-    """For each signature that has a response, the earliest-received one; misses are skipped.
+    """``signature, slot, block_time, err, received_at`` of the earliest-received response for each
+    signature that has one; misses are skipped.
 
-    Responses are restricted to the wanted signatures before they are
-    deduplicated, so the work follows the selection, not the whole archive.
+    Responses are restricted to the wanted signatures before they are deduplicated, so the work
+    follows the selection, not the whole archive, and logs stay where they are.
     """
-    cols = ["signature", "slot", "block_time", "err", "logs", "account_keys", "commitment", "received_at"]
-    wanted = responses.join(signatures.select("signature").distinct(), "signature", "left_semi")
+    cols = ["signature", "slot", "block_time", "err", "received_at"]
+    wanted = responses.select(*cols).join(signatures.select("signature").distinct(), "signature", "left_semi")
     return earliest_per_signature(wanted, cols)

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from ..functions.columns import (body_of, decoded_payload, discriminator_hex, event_id, event_time,
                                  payload_text, utc_date)
+from ..sources.transactions import earliest_per_signature, successful_responses
 from .catalog import CatalogEntry
 from .decode import decode_events
 
@@ -53,17 +54,25 @@ def catalog_map(entries: list[CatalogEntry]) -> Column:
     return F.create_map(*parts).cast(map_type)
 
 
-def line_matches(logs: Column, entries: list[CatalogEntry]) -> Column:
-    """Array of ``struct<log_index, discriminator, body, program_id, name, event_name, field_count>``,
-    one element per (payload line, catalog entry with its discriminator), in log order then program order."""
-    cmap = catalog_map(entries)
-    none = F.array().cast(T.ArrayType(MATCH_TYPE))
+PAYLOADS = "array<struct<log_index:int,payload:binary>>"
+
+
+def known_payloads(logs: Column, entries: list[CatalogEntry]) -> Column:
+    """Array of ``struct<log_index, payload>``: the payload lines whose discriminator the catalog has, in log order."""
+    known = F.array(*[F.lit(d) for d in sorted({e.discriminator for e in entries})]).cast("array<string>")
     # Lambdas get no common-subexpression elimination, so the trimmed payload text is
     # bound once per line (as an array element) before it is checked and decoded.
     texts = F.transform(F.coalesce(logs, F.array().cast("array<string>")), payload_text)
-    payloads = F.filter(
+    return F.filter(
         F.transform(texts, lambda text, i: F.struct(i.alias("log_index"), decoded_payload(text).alias("payload"))),
-        lambda p: F.length(p["payload"]) >= 8)
+        lambda p: (F.length(p["payload"]) >= 8) & F.array_contains(known, discriminator_hex(p["payload"]))).cast(PAYLOADS)
+
+
+def payload_matches(payloads: Column, entries: list[CatalogEntry]) -> Column:
+    """Array of ``struct<log_index, discriminator, body, program_id, name, event_name, field_count>``,
+    one element per (payload, catalog entry with its discriminator), in log order then program order."""
+    cmap = catalog_map(entries)
+    none = F.array().cast(T.ArrayType(MATCH_TYPE))
 
     def expand(p):
         disc = discriminator_hex(p["payload"])
@@ -77,12 +86,30 @@ def line_matches(logs: Column, entries: list[CatalogEntry]) -> Column:
     return F.flatten(F.transform(payloads, expand))
 
 
+def line_matches(logs: Column, entries: list[CatalogEntry]) -> Column:
+    """The catalog matches of a whole log (see ``payload_matches``)."""
+    return payload_matches(known_payloads(logs, entries), entries)
+
+
+def payload_transactions(txns: DataFrame, entries: list[CatalogEntry], extra: tuple[str, ...] = ()) -> DataFrame:
+    """Successful transactions with ``payloads`` in place of their logs, one per signature.
+
+    Logs are searched before the copies of a transaction are compared, so only payloads are
+    shuffled, not whole logs. A copy without payloads still counts, as the earliest one stands.
+    """
+    columns = ["signature", "slot", "block_time", "received_at", "payloads", *extra]
+    found = successful_responses(txns).withColumn("payloads", known_payloads(F.col("logs"), entries))
+    return earliest_per_signature(found, columns)
+
+
 def matched_events(txns: DataFrame, entries: list[CatalogEntry], carry: list[str]) -> DataFrame:
     """One row per (payload line, matching catalog entry) with its ``event_index``.
 
-    ``txns`` needs ``signature`` and ``logs``; ``carry`` columns are kept.
+    ``txns`` needs ``signature`` and ``payloads`` or ``logs``; ``carry`` columns are kept.
     """
-    exploded = txns.select(*carry, F.posexplode(line_matches(F.col("logs"), entries)).alias("event_index", "m"))
+    matches = (payload_matches(F.col("payloads"), entries) if "payloads" in txns.columns
+               else line_matches(F.col("logs"), entries))
+    exploded = txns.select(*carry, F.posexplode(matches).alias("event_index", "m"))
     return exploded.select(
         *carry,
         F.col("m.log_index").cast("int").alias("log_index"),
@@ -116,7 +143,7 @@ MATCH_COLUMNS = ["id", "slot", "signature", "event_name", "timestamp", "program_
 def identified_events(txns: DataFrame, entries: list[CatalogEntry], extra: tuple[str, ...] = ()) -> DataFrame:
     """Numbered, identified event rows (``MATCH_COLUMNS`` plus ``extra``) before decoding.
 
-    ``txns`` carries ``signature, slot, block_time, received_at, logs``; ids are
+    ``txns`` carries ``signature, slot, block_time, received_at`` and ``payloads`` or ``logs``; ids are
     unique when signatures are. Everything here is JVM-side; queries that need
     no decoded ``data`` stop at this step, and selective queries filter here,
     before the decoder.

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import backfill as bf
+from ..operators.indexing import payload_transactions
 from ..session import run_dir
 from ..sinks import files
 from ..sinks.table import EventTable, add_archive_events
@@ -84,8 +85,8 @@ def run_backfill(inp: Inputs, store: str, limit: int = bf.DEFAULT_LIMIT,
 
     # The index's own rows for these transactions: all of their responses, restricted before the
     # per-signature choice, so the work follows the selection and the rows equal the index's.
-    read = inp.txns.join(found.select("signature"), "signature", "left_semi")
-    events = inp.index(tx.successful_transactions(read))
+    read = payload_transactions(inp.txns, inp.entries).join(found.select("signature"), "signature", "left_semi")
+    events = inp.index(read)
     events = events.join(todo, ["program_id", "signature"], "left_semi")
     added = (add_archive_events(table, events) if table
              else files.write_events(spark, events, f"{store}/events", unique_ids=True))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import catalog as cat
 from ..operators.decode import with_decode_errors
-from ..operators.indexing import decode_identified, identified_events, index_transactions
+from ..operators.indexing import decode_identified, identified_events, index_transactions, payload_transactions
 from ..shipping import ship_package
 from ..sources import idls, transactions
 from ..sources.tables import read_table
@@ -88,7 +88,7 @@ class Inputs:
     @cached_property
     def archive_matches(self) -> DataFrame:
         """Identified, undecoded event rows of the archive's successful transactions (one per id)."""
-        return identified_events(self.successful, self.entries)
+        return identified_events(payload_transactions(self.txns, self.entries), self.entries)
 
     @cached_property
     def archive_events(self) -> DataFrame:

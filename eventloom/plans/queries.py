@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ..operators import decode as dec
 from ..operators.accounts import INDEX_COLUMNS, named_accounts, write_account_index
-from ..operators.indexing import identified_events
+from ..operators.indexing import identified_events, payload_transactions
 from ..operators.store import events_exist as exist, first_event_per_signature as first_per_sig
 from ..operators.tracing import busiest_sender, reachable_accounts
 from ..sinks import files
@@ -267,8 +267,8 @@ def hot_payer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     aggregation keyed by signature), so that payer's rows spread over all tasks.
     """
     inp = Inputs(spark, data_dir)
-    txns = inp.successful.withColumn("fee_payer", F.get("account_keys", 0))
-    ev = identified_events(txns, inp.entries, ("fee_payer",))
+    txns = inp.txns.withColumn("fee_payer", F.get("account_keys", 0))
+    ev = identified_events(payload_transactions(txns, inp.entries, ("fee_payer",)), inp.entries, ("fee_payer",))
     return ev.groupBy("fee_payer", "event_date").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("signature").alias("transactions"))
 

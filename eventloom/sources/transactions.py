@@ -68,6 +68,11 @@ def earliest_per_signature(txns: DataFrame, columns: list[str]) -> DataFrame:
 SUCCESS_COLUMNS = ["signature", "slot", "block_time", "logs", "account_keys", "commitment", "received_at"]
 
 
+def successful_responses(txns: DataFrame) -> DataFrame:
+    """Usable responses that did not fail, repeats kept."""
+    return usable(txns).filter(F.col("err").isNull())
+
+
 def successful_transactions(txns: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Usable responses that did not fail, one per signature (earliest received, then lowest slot,
     then lowest block time, then the remaining columns).
@@ -77,8 +82,7 @@ def successful_transactions(txns: DataFrame, columns: list[str] | None = None) -
     same columns, the chosen response agrees with the full form on them.
     """
     cols = [c for c in SUCCESS_COLUMNS if columns is None or c in columns or c in ("signature", "received_at")]
-    ok = usable(txns).filter(F.col("err").isNull())
-    return earliest_per_signature(ok, cols).select(*cols)
+    return earliest_per_signature(successful_responses(txns), cols).select(*cols)
 
 
 def commitment_levels_from(level: str = DEFAULT_COMMITMENT) -> list[str]:

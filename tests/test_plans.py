@@ -18,6 +18,16 @@ def test_shared_transform_has_one_shuffle_one_python_stage_and_no_join(spark, sm
     assert "PushedFilters: [IsNotNull(transaction.signatures), IsNull(meta.err)]" in p
 
 
+def test_logs_are_not_shuffled(spark, small_dir):
+    for df in (Inputs(spark, small_dir).archive_matches, backfill.lookup_transactions(spark, small_dir),
+               queries.hot_payer_activity(spark, small_dir)):
+        physical = df._jdf.queryExecution().executedPlan().toString().splitlines()
+        above = [i for i, line in enumerate(physical) if "Exchange" in line]
+        for i in above:  # the operator below an exchange gives the rows that it shuffles
+            assert "log_messages" not in physical[i + 1].split("functions=")[0].split("keys=")[-1]
+            assert "logs#" not in physical[i + 1]
+
+
 def test_catalog_build_needs_no_shuffle(spark, small_dir):
     inp = Inputs(spark, small_dir)
     # Only the small local registry frame is broadcast; nothing is shuffled.
