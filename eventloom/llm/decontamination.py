@@ -186,7 +186,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without benchmark text."""
+    """The rows of ``docs`` without benchmark text, with all their columns. An empty ``benchmark`` keeps every row."""
     found = contaminated(docs, benchmark).alias("c")
     return docs.alias("d").join(found, F.col("d.doc_id").eqNullSafe(F.col("c.doc_id"))
                                 & F.xxhash64("d.text").eqNullSafe(F.col("c.text_hash")), "left_anti")

@@ -112,12 +112,14 @@ def _first_over_budget(sent: DataFrame, budget: float):
 
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` as mixed: each row as often as the mix takes it, rows it doesn't take left out."""
+    """``docs`` as mixed: each row as often as the mix takes it, rows it doesn't take left out.
+
+    All columns stay, whatever they are called; no rows give no rows."""
     plan = (plan_mix(docs, **options).groupBy("doc_id", "text_hash").agg(F.max("copies").alias("copies"))
             .filter("copies > 0").alias("m"))
     rows = docs.alias("d").join(plan, F.col("d.doc_id").eqNullSafe(F.col("m.doc_id"))
                                 & (F.xxhash64("d.text") == F.col("m.text_hash")))
-    return rows.select("d.*", F.explode(F.sequence(F.lit(1), F.col("m.copies"))).alias("_copy")).drop("_copy")
+    return rows.select(F.explode(F.array_repeat(F.struct("d.*"), F.col("m.copies"))).alias("row")).select("row.*")
 
 
 def mixture_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import run_dir
+from ..sinks.files import path_exists
 from ..sources.tables import read_table
 
 # (kind, pattern, group measured, least length of that group). Matches are leftmost and don't overlap.
@@ -48,7 +49,7 @@ def _spans(text: Column, rank: int, kind: str, pattern: str, group: int, least:
 def scan_blobs(blobs: DataFrame, ledger: DataFrame | None = None, rules=RULES) -> DataFrame:
     """Ledger rows (``blob, rules, spans``) for the pairs of blob and rule version that ``ledger`` lacks.
 
-    ``blobs`` has ``blob, text``; repeated blobs are scanned once.
+    ``blobs`` has ``blob, text``; repeated blobs are scanned once and other columns ignored. No blobs give no rows.
     """
     version = rules_version(rules)
     if ledger is not None:
@@ -80,7 +81,7 @@ def secret_report(spark: SparkSession, data_dir: str, ledger_dir: str | None = N
     are appended to it. Without a folder, a new ledger is made for this run.
     """
     docs = with_blob(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    known = spark.read.parquet(ledger_dir) if ledger_dir else None
+    known = spark.read.parquet(ledger_dir) if ledger_dir and path_exists(spark, ledger_dir) else None
     target = ledger_dir or f"{run_dir(spark, 'secrets')}/ledger"
     scan_blobs(docs, known).write.mode("append").parquet(target)
     found = join_findings(docs.select("doc_id", "blob"), spark.read.parquet(target))

@@ -247,8 +247,8 @@ def fit_curve(values: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tu
     return float(weights[0]), float(weights[1])
 
 
-def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with ``score``, the probability that its text would be labelled toxic.
+def score_documents(docs: DataFrame, labels: DataFrame, column: str = "score") -> DataFrame:
+    """``docs`` with ``column``, the probability that its text would be labelled toxic.
 
     ``labels`` has ``doc_id, toxic``; those whose fold is ``HELD_OUT`` or that are null are not
     used. The score depends on the text alone: equal texts have equal scores, and a null text
@@ -287,15 +287,13 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     power = F.lit(slope) * F.coalesce("v.whole", F.lit(0.0)) + F.lit(offset)
     same = F.col("d.doc_id").eqNullSafe(F.col("v.doc_id")) & (F.xxhash64("d.text") == F.col("v.text_hash"))
     return docs.alias("d").join(values.alias("v"), same, "left").select(
-        "d.*", (1 / (1 + F.exp(-F.greatest(F.least(power, F.lit(30.0)), F.lit(-30.0))))).alias("score"))
+        "d.*", (1 / (1 + F.exp(-F.greatest(F.least(power, F.lit(30.0)), F.lit(-30.0))))).alias(column))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, reject_at: float = REJECT_AT) -> DataFrame:
-    """The rows of ``docs`` whose score stays below ``reject_at``."""
-    name = "score"
-    if name in docs.columns:
-        raise ValueError(f"rename the column {name} first")
-    return score_documents(docs, labels).filter(F.col(name) < reject_at).drop(name)
+    """The rows of ``docs`` whose score stays below ``reject_at``, with all their columns, whatever these are called."""
+    column = "_".join(["score", *docs.columns])  # longer than any of them, so it is new
+    return score_documents(docs, labels, column).filter(F.col(f"`{column}`") < reject_at).drop(column)
 
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
