@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import body_of, discriminator_hex, payload_bytes
-from ..sources.transactions import earliest_per_signature, usable
+from ..sources.transactions import earliest_per_signature, successful_responses, usable
 from .catalog import CatalogEntry, catalog_frame
 from .decode import with_decode_errors
+from .indexing import payload_matches, with_event_id
 
 # Log lines that open and end a program's call; they span the whole line.
 CALL_OPENS = r"^Program ([1-9A-HJ-NP-Za-km-z]+) invoke \[([0-9]{1,9})\]\z"
@@ -78,3 +79,27 @@ def schema_coverage(emitted: DataFrame, entries: list[CatalogEntry]) -> DataFram
                           F.count_if(F.col("known").isNull()).alias("unknown"))
     kinds = ("decoded", "fallback", "unknown")
     return counts.withColumns({f"{k}_share": F.col(k) / F.col("payloads") for k in kinds}).orderBy("decoded_share")
+
+
+def misattributed_events(txns: DataFrame, entries: list[CatalogEntry]) -> DataFrame:
+    """``id, signature, log_index, event_name, program_id, emitter, verdict`` of the indexed events whose
+    program is not the one that wrote their line.
+
+    An event is indexed for every program that declares its discriminator. verdict is unknown outside
+    any call, doubled if the writing program has the event as well, else foreign. The writer travels
+    with each payload, so events and log lines are never joined.
+    """
+    named = F.transform(emitted_payloads(F.col("logs")), lambda p: F.struct(
+        p["log_index"].alias("log_index"), p["payload"].alias("payload"), p["program_id"].alias("emitter")))
+    long_enough = F.filter(named, lambda p: F.length(p["payload"]) >= 8)
+    found = successful_responses(txns).withColumn("payloads", long_enough)
+    once = earliest_per_signature(found, ["signature", "received_at", "slot", "block_time", "payloads"])
+    matches = payload_matches(F.col("payloads"), entries, keep=("emitter",))
+    events = with_event_id(once.select("signature", F.posexplode(matches).alias("event_index", "m"))
+                           .select("signature", "event_index", "m.*"))
+    wrong = events.filter(~F.col("program_id").eqNullSafe(F.col("emitter")))
+    declared = (catalog_frame(txns.sparkSession, entries)
+                .select(F.col("program_id").alias("emitter"), "discriminator", F.lit(True).alias("declared")).distinct())
+    verdict = (F.when(F.col("emitter").isNull(), "unknown").when(F.col("declared"), "doubled").otherwise("foreign"))
+    return wrong.join(F.broadcast(declared), ["emitter", "discriminator"], "left").select(
+        "id", "signature", "log_index", "event_name", "program_id", "emitter", verdict.alias("verdict"))

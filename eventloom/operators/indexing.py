@@ -68,9 +68,12 @@ def known_payloads(logs: Column, entries: list[CatalogEntry]) -> Column:
         lambda p: (F.length(p["payload"]) >= 8) & F.array_contains(known, discriminator_hex(p["payload"]))).cast(PAYLOADS)
 
 
-def payload_matches(payloads: Column, entries: list[CatalogEntry]) -> Column:
+def payload_matches(payloads: Column, entries: list[CatalogEntry], keep: tuple[str, ...] = ()) -> Column:
     """Array of ``struct<log_index, discriminator, body, program_id, name, event_name, field_count>``,
-    one element per (payload, catalog entry with its discriminator), in log order then program order."""
+    one element per (payload, catalog entry with its discriminator), in log order then program order.
+
+    ``keep`` names further fields of the payloads that their matches carry along.
+    """
     cmap = catalog_map(entries)
     none = F.array().cast(T.ArrayType(MATCH_TYPE))
 
@@ -81,7 +84,8 @@ def payload_matches(payloads: Column, entries: list[CatalogEntry]) -> Column:
             p["log_index"].alias("log_index"), disc.alias("discriminator"),
             body_of(p["payload"]).alias("body"),
             m["program_id"].alias("program_id"), m["name"].alias("name"),
-            m["event_name"].alias("event_name"), m["field_count"].alias("field_count")))
+            m["event_name"].alias("event_name"), m["field_count"].alias("field_count"),
+            *[p[k].alias(k) for k in keep]))
 
     return F.flatten(F.transform(payloads, expand))
 
