@@ -65,3 +65,23 @@ def lookup_transactions(signatures: DataFrame, responses: DataFrame) -> DataFram
     cols = ["signature", "slot", "block_time", "err", "received_at"]
     wanted = responses.select(*cols).join(signatures.select("signature").distinct(), "signature", "left_semi")
     return earliest_per_signature(wanted, cols)
+
+
+def backfill_omissions(events: DataFrame, programs: DataFrame, listing: DataFrame, confirmed: DataFrame,
+                       limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """``events`` that a first backfill leaves out, with the first ``reason`` that applies.
+
+    not_deployed: the program's account is missing or no program; not_listed: the program doesn't list the
+    signature; beyond_limit: it lists ``limit`` later ones; not_confirmed: no response in ``confirmed``.
+    ``programs`` has the status of each program. Bodies and logs aren't needed, so narrow rows are joined.
+    """
+    pairs = listing.groupBy("program_id", "signature").agg(F.lit(True).alias("listed"))
+    latest = latest_signatures(listing, limit).select("program_id", "signature", F.lit(True).alias("selected"))
+    known = pairs.join(latest, ["program_id", "signature"], "left")
+    answered = confirmed.select("signature").distinct().withColumn("answered", F.lit(True))
+    deployed = programs.filter(F.col("status") == "deployed").select("program_id", F.lit(True).alias("deployed"))
+    judged = (events.join(F.broadcast(deployed), "program_id", "left").join(known, ["program_id", "signature"], "left")
+              .join(answered, "signature", "left"))
+    reason = (F.when(F.col("deployed").isNull(), "not_deployed").when(F.col("listed").isNull(), "not_listed")
+              .when(F.col("selected").isNull(), "beyond_limit").when(F.col("answered").isNull(), "not_confirmed"))
+    return judged.select(*events.columns, reason.alias("reason")).filter(F.col("reason").isNotNull())

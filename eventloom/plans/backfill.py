@@ -53,6 +53,15 @@ def lookup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return bf.lookup_transactions(inp.listing, inp.usable).select("signature", "slot", "err", "received_at")
 
 
+def backfill_omissions(spark: SparkSession, data_dir: str, limit: int = bf.DEFAULT_LIMIT,
+                       commitment: str = tx.DEFAULT_COMMITMENT) -> DataFrame:
+    """Archived events that a first backfill with these limits doesn't store, and why."""
+    inp = Inputs(spark, data_dir)
+    events = inp.archive_matches.select("id", "signature", "program_id", "event_name", "slot")
+    return bf.backfill_omissions(events, bf.deployed_programs(inp.registry, inp.table("program_accounts")),
+                                 inp.listing, tx.at_commitment(inp.usable, commitment), limit)
+
+
 def run_backfill(inp: Inputs, store: str, limit: int = bf.DEFAULT_LIMIT,
                  commitment: str = tx.DEFAULT_COMMITMENT, summary_path: str | None = None,
                  table: EventTable | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from ..operators.indexing import identified_events, payload_transactions
 from ..operators.store import events_exist as exist, first_event_per_signature as first_per_sig
 from ..operators.tracing import busiest_sender, reachable_accounts
 from ..sinks import files
+from ..sinks.typed import write_typed_tables
 from ..session import run_dir
 from .inputs import Inputs
 
@@ -318,6 +319,13 @@ def read_events(spark: SparkSession, data_dir: str, table: str | None = None) ->
     return spark.read.parquet(table).select(*RECORD_COLUMNS)
 
 
+def typed_event_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Writes every event type as its own table with typed columns; returns their fields and row counts."""
+    inp = Inputs(spark, data_dir)
+    return write_typed_tables(inp.archive_matches, inp.entries, target or run_dir(spark, "typed") + "/tables",
+                              run_dir(spark, "typed-staging"))
+
+
 def export_documents(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One JSON document per event, written as JSON lines; returns ``_id, document``."""
     docs = files.documents(Inputs(spark, data_dir).archive_events).checkpoint(eager=True)
