@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from ..functions import borsh
 from ..functions.columns import rfc3339
+from ..functions.layouts import fixed_length
 from .catalog import CatalogEntry
 
 ERROR_PREFIX = "Event decoding error: "
@@ -106,8 +107,17 @@ def error_udf(entries: list[CatalogEntry]):
 
 
 def with_decode_errors(events: DataFrame, entries: list[CatalogEntry]) -> DataFrame:
-    """Adds ``decode_error`` (null when the body decodes) without producing ``data``."""
-    return events.withColumn("decode_error", error_udf(entries)("program_id", "discriminator", "body"))
+    """Adds ``decode_error`` (null when the body decodes) without producing ``data``.
+
+    A body of fixed layout and the right length always decodes, so the decoder isn't given it.
+    """
+    sizes = {e.discriminator + e.program_id: fixed_length(e.fields, e.types) for e in entries}
+    pairs = [F.lit(v) for k, size in sorted(sizes.items()) if size is not None for v in (k, size)]
+    known = F.create_map(*pairs).cast("map<string,int>") if pairs else F.lit(None).cast("map<string,int>")
+    size = F.try_element_at(known, F.concat("discriminator", "program_id"))
+    unsure = ~F.coalesce(F.length("body") == size, F.lit(False))
+    return events.withColumn("decode_error", error_udf(entries)(
+        *[F.when(unsure, F.col(c)) for c in ("program_id", "discriminator", "body")]))
 
 
 def fallback_json(body: Column, decode_error: Column, name: Column, field_count: Column,

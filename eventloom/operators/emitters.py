@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import body_of, discriminator_hex, payload_bytes
+from ..functions.columns import body_of, discriminator_hex, event_time, payload_bytes, utc_date
 from ..sources.transactions import earliest_per_signature, successful_responses, usable
 from .catalog import CatalogEntry, catalog_frame
 from .decode import with_decode_errors
@@ -52,8 +52,8 @@ def emitted_payloads(logs: Column) -> Column:
 
 
 def payload_emitters(txns: DataFrame) -> DataFrame:
-    """``signature, slot, log_index, program_id, depth, discriminator, body`` per payload line of the
-    successful transactions, repeated responses counted once.
+    """``signature, slot, event_date, log_index, program_id, depth, discriminator, body`` per payload line of
+    the successful transactions, repeated responses counted once.
 
     ``program_id`` and ``depth`` are null outside any call, ``discriminator`` and ``body`` for payloads
     under 8 bytes. Payloads are taken out before the shuffle, so whole logs never cross it.
@@ -61,8 +61,9 @@ def payload_emitters(txns: DataFrame) -> DataFrame:
     found = usable(txns).filter(F.col("err").isNull()).withColumn("payloads", emitted_payloads(F.col("logs")))
     once = earliest_per_signature(found, ["signature", "received_at", "slot", "block_time", "payloads"])
     long_enough = F.length("p.payload") >= 8
-    return once.select("signature", "slot", F.explode("payloads").alias("p")).select(
-        "signature", "slot", "p.log_index", "p.program_id", "p.depth",
+    day = utc_date(event_time(F.col("block_time"), F.col("received_at")))
+    return once.select("signature", "slot", day.alias("event_date"), F.explode("payloads").alias("p")).select(
+        "signature", "slot", "event_date", "p.log_index", "p.program_id", "p.depth",
         F.when(long_enough, discriminator_hex(F.col("p.payload"))).alias("discriminator"),
         F.when(long_enough, body_of(F.col("p.payload"))).alias("body"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import emitters as em
-from ..operators import failures, versions
+from ..operators import failures, statements, versions
 from ..shipping import ship_package
 from ..sources.idls import parsed_files
 from ..sources.transactions import read_transactions
@@ -58,3 +58,9 @@ def misattributed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The programs and errors that brought transactions down, with their number and slots."""
     return failures.failure_causes(_responses(Inputs(spark, data_dir)))
+
+
+def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every account received and sent per day, and its running balance, for each program."""
+    inp = Inputs(spark, data_dir)
+    return statements.account_statements(_emitted(inp), inp.entries)
