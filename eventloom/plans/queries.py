@@ -76,8 +76,8 @@ def recent_events(spark: SparkSession, data_dir: str, n: int = 100, events: Data
 
 
 def events_by_program(spark: SparkSession, data_dir: str, program_id: str = DEFAULT_PROGRAM,
-                      n: int | None = 10, events: DataFrame | None = None) -> DataFrame:
-    """One program's events by slot, the first ``n`` when given."""
+                      n: int | None = None, events: DataFrame | None = None) -> DataFrame:
+    """One program's events by slot, only the first ``n`` when given."""
     ev = _matches(spark, data_dir, events)
     out = (ev.filter(F.col("program_id") == F.lit(program_id))
            .select("id", "slot", "signature", "program_id", "event_name")
