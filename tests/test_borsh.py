@@ -1,178 +1,179 @@
-"""Field decoding vectors, edge cases and an encode/decode round trip."""
+"""Event bodies encoded here, by an encoder of the test's own, are decoded back; bad ones fail with a reason."""
 
 import json
-import struct
+from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings, strategies as st
 
 from eventloom.functions import base58, borsh
 
-KEY1 = "11111111111111111111111111111112"  # 31 zero bytes then 0x01
-
-
-def decode(fields, body_hex, types=None):
-    return borsh.compile_event(fields, types or [])(bytes.fromhex(body_hex))
-
-
-def one(t, body_hex, types=None):
-    return decode([{"name": "v", "type": t}], body_hex, types)["v"]
-
-
-LEG_KIND = [{"name": "LegKind", "type": {"kind": "enum", "variants": [
-    {"name": "Swap", "fields": [{"name": "value", "type": "u64"}]},
-    {"name": "Hold", "fields": []}]}}]
-
-
-@pytest.mark.parametrize("t,body,expected", [
-    ("u64", "2a00000000000000", "42"),
-    ("publicKey", "00" * 31 + "01", KEY1),
-    ("string", "0d000000" + b"Hello, World!".hex(), "Hello, World!"),
-    ("bool", "01", True),
-    ("vec<u8>", "03000000010203", [1, 2, 3]),
-    ("option<u64>", "012a00000000000000", "42"),
-    ("option<u64>", "00", None),
-    ({"array": ["u8", 4]}, "01020304", [1, 2, 3, 4]),
-    ({"option": "u32"}, "012a000000", 42),
-    ({"option": "u32"}, "00", None),
-    ("u64", "ff" * 8, "18446744073709551615"),
-    ("u128", "ff" * 16, "340282366920938463463374607431768211455"),
-    ("i128", "ff" * 16, "-1"),
-    ("i8", "ff", -1),
-    ("i64", "feffffffffffffff", "-2"),
-    ("bool", "02", True),
-    ("bytes", "02000000abcd", "abcd"),
-    ("pubkey", "ff" * 32, "JEKNVnkbo3jma5nREBBJCDoXFVeKkD56V3xKrvRmWxFG"),
-    ("u16", "c3a9", 43459),
-    ({"vec": "u16"}, "020000000100ffff", [1, 65535]),
-    ("[u8; 2]", "0102", [1, 2]),
-    ({"option": {"vec": "u8"}}, "010100000007", [7]),
-])
-def test_field_vectors(t, body, expected):
-    assert one(t, body) == expected
-
-
-def test_two_fields():
-    fields = [{"name": "amount", "type": "u64"}, {"name": "key", "type": "publicKey"}]
-    assert decode(fields, "e803000000000000" + "00" * 31 + "01") == {"amount": "1000", "key": KEY1}
-
-
-def test_enum_both_spellings():
-    assert one({"defined": {"name": "LegKind"}}, "004d00000000000000", LEG_KIND) == \
-        {"variant": "Swap", "value": "77"}
-    assert one({"defined": "LegKind"}, "01", LEG_KIND) == {"variant": "Hold"}
-
-
-@pytest.mark.parametrize("t,body,message", [
-    ("u8", "01ab", "event ends at byte 1 of 2"),
-    ("u32", "0100", "body ends inside integer"),
-    ("string", "01000000ff", "text is not UTF-8"),
-    ("f64", "00" * 8, "no decoder for type f64"),
-    ("vec<u8>", "ffffffff", "claims 4294967295 elements"),
+DIGITS = "123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz"
+TYPES = [
+    {"name": "Choice", "type": {"kind": "enum", "variants": [
+        {"name": "Yes", "fields": []}, {"name": "No"}, {"name": "Abstain", "fields": [{"name": "reason", "type": "string"}]}]}},
+    {"name": "Tally", "type": {"kind": "struct", "fields": [
+        {"name": "choice", "type": {"defined": "Choice"}}, {"name": "weights", "type": {"vec": "u128"}}]}},
+]
+LEAVES = [*borsh.INTEGERS, "bool", "string", "bytes", "publicKey", "pubkey"]
+
+
+def key_text(raw):
+    number, text = int.from_bytes(raw, "big"), ""
+    while number:
+        number, digit = divmod(number, 58)
+        text = DIGITS[digit] + text
+    return "1" * (len(raw) - len(raw.lstrip(b"\0"))) + text
+
+
+def sized(raw):
+    return len(raw).to_bytes(4, "little") + raw
+
+
+def joined(parts):
+    return b"".join(raw for raw, _ in parts), [value for _, value in parts]
+
+
+def struct_values(fields):
+    names = [f["name"] for f in fields]
+    return st.tuples(*(values(f["type"]) for f in fields)).map(joined).map(lambda v: (v[0], dict(zip(names, v[1]))))
+
+
+def values(spec):
+    """Encoded values of a type, each with what JSON should show for it."""
+    if spec in list(borsh.INTEGERS):
+        bits, signed = int(spec[1:]), spec[0] == "i"
+        least = -(1 << bits - 1) if signed else 0
+        return st.integers(least, least + (1 << bits) - 1).map(
+            lambda v: (v.to_bytes(bits // 8, "little", signed=signed), v if bits < 64 else str(v)))
+    if spec == "bool":
+        return st.integers(0, 255).map(lambda v: (bytes([v]), v > 0))
+    if spec == "string":
+        return st.text(max_size=9).map(lambda v: (sized(v.encode()), v))
+    if spec == "bytes":
+        return st.binary(max_size=9).map(lambda v: (sized(v), v.hex()))
+    if spec in ("publicKey", "pubkey"):
+        return st.binary(min_size=32, max_size=32).map(lambda v: (v, key_text(v)))
+    if "option" in spec:
+        return st.just((b"\0", None)) | values(spec["option"]).map(lambda v: (b"\1" + v[0], v[1]))
+    if "vec" in spec:
+        return st.lists(values(spec["vec"]), max_size=4).map(
+            lambda v: (len(v).to_bytes(4, "little") + joined(v)[0], joined(v)[1]))
+    if "array" in spec:
+        inner, length = spec["array"]
+        return st.lists(values(inner), min_size=length, max_size=length).map(joined)
+    body = next(t["type"] for t in TYPES if t["name"] == spec["defined"])
+    if body["kind"] == "struct":
+        return struct_values(body["fields"])
+    return st.one_of(*(
+        struct_values(variant.get("fields", [])).map(
+            lambda v, tag=tag, name=variant["name"]: (bytes([tag]) + v[0], {"variant": name} | v[1]))
+        for tag, variant in enumerate(body["variants"])))
+
+
+SPECS = st.recursive(
+    st.sampled_from([*LEAVES, {"defined": "Choice"}, {"defined": "Tally"}]),
+    lambda inner: st.one_of(inner.map(lambda s: {"option": s}), inner.map(lambda s: {"vec": s}),
+                            st.tuples(inner, st.integers(0, 3)).map(lambda a: {"array": list(a)})), max_leaves=4)
+EVENTS = st.lists(SPECS, max_size=4).map(lambda specs: [{"name": f"f{i}", "type": s} for i, s in enumerate(specs)])
+
+
+def failure(fields, body, style):
+    try:
+        borsh.compile_event(fields, TYPES, style)(body)
+    except borsh.DecodeError as e:
+        return str(e)
+
+
+@settings(max_examples=400, deadline=None)
+@given(EVENTS.flatmap(lambda fields: st.tuples(st.just(fields), struct_values(fields))))
+def test_any_event_is_decoded_back(case):
+    fields, (body, expected) = case
+    got = borsh.compile_event(fields, TYPES)(body)
+    assert got == expected and json.loads(borsh.to_json_text(got)) == expected
+    assert len(body) >= sum(borsh.min_size(f["type"], TYPES) for f in fields)
+    assert failure(fields, body + b"\0", "json") == f"event ends at byte {len(body)} of {len(body) + 1}"
+    if body:
+        assert failure(fields, body[:-1], "json")
+
+
+@settings(max_examples=400, deadline=None)
+@given(EVENTS, st.binary(max_size=80))
+def test_every_style_fails_alike_on_any_bytes(fields, body):
+    assert failure(fields, body, "json") == failure(fields, body, "check") == failure(fields, body, "typed")
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.sampled_from(LEAVES).flatmap(lambda leaf: st.tuples(st.just(leaf), *(
+    values(s) for s in ({"option": leaf}, {"vec": leaf}, {"array": [leaf, 3]}, {"vec": {"option": leaf}})))))
+def test_types_spelled_as_text(case):
+    leaf, *encoded = case
+    spelled = [f"option<{leaf}>", f"vec<{leaf}>", f"[{leaf}; 3]", f"vec<option<{leaf}>>"]
+    body, expected = joined(encoded)
+    fields = [{"name": s, "type": s} for s in spelled]
+    assert list(borsh.compile_event(fields, [])(body).values()) == expected
+
+
+def test_event_of_a_schema_file(small_dir):
+    schema = next(json.loads(r["content"]) for r in pq.read_table(f"{small_dir}/idl_files.parquet").to_pylist()
+                  if r["path"].endswith("governance.json"))
+    fields = next(e["fields"] for e in schema["events"] if e["name"] == "VoteCast")
+    voter = bytes(range(100, 132))
+    # A made-up vote: proposal 7, a weight above 64 bits, and the third choice with its reason.
+    body = b"\7\0\0\0" + voter + (3 << 70).to_bytes(16, "little") + b"\2" + sized("zu früh".encode())
+    vote = {"proposal": 7, "voter": key_text(voter), "weight": str(3 << 70)}
+    assert borsh.compile_event(fields, schema["types"])(body) == vote | {
+        "choice": {"variant": "Abstain", "reason": "zu früh"}}
+    assert borsh.compile_event(fields, schema["types"], "typed")(body) == vote | {
+        "choice": {"variant": "Abstain", "Abstain": {"reason": "zu früh"}}}
+
+
+def test_typed_numbers_and_bytes():
+    fields = [{"name": "paid", "type": "u64"}, {"name": "change", "type": "i64"}, {"name": "note", "type": "bytes"}]
+    got = borsh.compile_event(fields, [], "typed")(b"\xff" * 16 + sized(b"\0\xfe"))
+    assert got == {"paid": Decimal(2**64 - 1), "change": -1, "note": b"\0\xfe"} and isinstance(got["paid"], Decimal)
+
+
+@pytest.mark.parametrize("spec,body,message", [
+    ("i16", b"\5", "body ends inside integer"),
+    ("string", sized(b"ok\xff"), "text is not UTF-8: invalid start byte at its byte 2"),
+    ("f32", b"\0" * 4, "no decoder for type f32"),
+    ({"vec": "u16"}, b"\xff" * 4, "claims 4294967295 elements"),
+    ({"defined": "Choice"}, b"\3", "enum has no variant number 3"),
+    ({"defined": "Ballot"}, b"", "schema does not define type Ballot"),
 ])
-def test_errors(t, body, message):
-    with pytest.raises(borsh.DecodeError, match=message):
-        one(t, body)
+def test_reasons(spec, body, message):
+    assert message in failure([{"name": "field", "type": spec}], body, "json")
 
 
-def test_bad_enum_tag():
-    with pytest.raises(borsh.DecodeError, match="enum has no variant number 2"):
-        one({"defined": {"name": "LegKind"}}, "02", LEG_KIND)
+def chain(link):
+    return [{"name": "Chain", "type": {"kind": "struct", "fields": [{"name": "next", "type": link}]}}]
 
 
-def test_no_fields():
-    assert decode([], "") == {}
-    with pytest.raises(borsh.DecodeError):
-        decode([], "00")
+def test_bodies_alone_bound_nesting():
+    decode = borsh.compile_event([{"name": "v", "type": "option<" * 200 + "u8" + ">" * 200}], [])
+    assert decode(b"\1" * 200 + b"\7") == {"v": 7}
+    fields = [{"name": "first", "type": {"defined": "Chain"}}]
+    value, links = borsh.compile_event(fields, chain({"option": {"defined": "Chain"}}))(b"\1" * 3000 + b"\0")["first"], 0
+    while value["next"] is not None:
+        value, links = value["next"], links + 1
+    assert links == 3000
+    with pytest.raises(borsh.DecodeError, match="without reading a byte"):
+        borsh.compile_event(fields, chain({"defined": "Chain"}))(b"\1\0")
 
 
-def test_recursive_type_is_bounded():
-    types = [{"name": "Node", "type": {"kind": "struct", "fields": [
-        {"name": "next", "type": {"option": {"defined": {"name": "Node"}}}}]}}]
-    assert one({"defined": {"name": "Node"}}, "0100", types) == {"next": {"next": None}}
-    endless = [{"name": "Node", "type": {"kind": "struct", "fields": [
-        {"name": "next", "type": {"defined": {"name": "Node"}}}]}}]
-    with pytest.raises(borsh.DecodeError, match="without reading a byte"):
-        one({"defined": {"name": "Node"}}, "0100", endless)
+def test_least_size_of_arrays_spelled_as_text():
+    assert borsh.min_size("[u16; 3]", []) == 6
 
 
-def test_typed_style():
-    dec = borsh.compile_event([{"name": "a", "type": "u64"}, {"name": "b", "type": "bytes"},
-                               {"name": "e", "type": {"defined": "LegKind"}}], LEG_KIND, "typed")
-    out = dec(bytes.fromhex("0500000000000000" + "01000000ff" + "004d00000000000000"))
-    assert str(out["a"]) == "5" and out["b"] == b"\xff"
-    assert out["e"] == {"variant": "Swap", "Swap": {"value": 77}}
+@given(st.binary(max_size=40))
+def test_base58(raw):
+    assert base58.encode(raw) == key_text(raw) and base58.decode(key_text(raw)) == raw
 
 
-def test_base58_round_trip_and_length():
-    raw = bytes(range(32))
-    assert base58.decode(base58.encode(raw)) == raw
-    assert base58.decoded_length("11111111111111111111111111111111") == 32
-    assert base58.decoded_length("not-a-valid-pubkey") is None
+def test_length_behind_base58_text():
+    assert base58.decoded_length("1" * 32) == 32
+    assert base58.decoded_length("0OIl") is None  # none of these is a digit
     # 35 characters without leading ones decode to a 204-bit value: 26 bytes, not a 32-byte key.
     assert base58.decoded_length("Sandbox1111111111111111111111111111") == 26
-
-
-LAYOUT = [("a", "u8"), ("b", "i16"), ("c", "u64"), ("d", "string"), ("e", "option<i32>"), ("f", "vec<u16>")]
-
-
-def encode_row(row):
-    a, b, c, d, e, f = row
-    out = struct.pack("<Bhq", a, b, 0)[:3] + c.to_bytes(8, "little")
-    raw = d.encode("utf-8")
-    out += len(raw).to_bytes(4, "little") + raw
-    out += b"\0" if e is None else b"\1" + struct.pack("<i", e)
-    out += len(f).to_bytes(4, "little") + b"".join(struct.pack("<H", x) for x in f)
-    return out
-
-
-@settings(max_examples=200, deadline=None)
-@given(st.tuples(st.integers(0, 255), st.integers(-2**15, 2**15 - 1), st.integers(0, 2**64 - 1),
-                 st.text(max_size=20), st.none() | st.integers(-2**31, 2**31 - 1),
-                 st.lists(st.integers(0, 65535), max_size=5)))
-def test_encode_then_decode_is_identity(row):
-    fields = [{"name": n, "type": t} for n, t in LAYOUT]
-    got = borsh.compile_event(fields, [])(encode_row(row))
-    a, b, c, d, e, f = row
-    assert got == {"a": a, "b": b, "c": str(c), "d": d, "e": e, "f": f}
-    assert json.loads(borsh.to_json_text(got)) == got
-
-
-@settings(max_examples=300, deadline=None)
-@given(st.binary(max_size=64))
-def test_arbitrary_bytes_never_raise_other_errors(body):
-    fields = [{"name": n, "type": t} for n, t in LAYOUT]
-    try:
-        borsh.compile_event(fields, [])(body)
-    except borsh.DecodeError:
-        pass
-
-
-@settings(max_examples=300, deadline=None)
-@given(st.binary(max_size=80))
-def test_check_style_fails_exactly_like_json_style(body):
-    fields = [{"name": "k", "type": "pubkey"}, {"name": "b", "type": "bytes"}, {"name": "o", "type": "option<u64>"},
-              {"name": "s", "type": "string"}, {"name": "e", "type": {"defined": "LegKind"}}]
-    outcome = []
-    for style in ("json", "check"):
-        try:
-            borsh.compile_event(fields, LEG_KIND, style)(body)
-            outcome.append(None)
-        except borsh.DecodeError as e:
-            outcome.append(str(e))
-    assert outcome[0] == outcome[1]
-
-
-def test_bodies_alone_bound_nesting():
-    deep = "option<" * 200 + "u8" + ">" * 200
-    assert one(deep, "01" * 200 + "07") == 7
-    chain = [{"name": "Chain", "type": {"kind": "struct", "fields": [
-        {"name": "next", "type": {"option": {"defined": "Chain"}}}]}}]
-    value, links = one({"defined": "Chain"}, "01" * 3000 + "00", chain), 0
-    while value["next"] is not None:
-        value, links = value["next"], links + 1
-    assert links == 3000
-
-
-def test_vector_of_text_arrays_is_not_taken_for_empty_elements():
-    assert borsh.min_size("[u16; 3]", []) == 6
