@@ -259,3 +259,15 @@ def typed_events(events: DataFrame, entries: list[CatalogEntry], keep: list[str]
 
     inputs = list(dict.fromkeys(keep + ["program_id", "discriminator", "body"]))
     return rows.select(*inputs).mapInArrow(run, out_schema)
+
+
+def typed_by_layout(events: DataFrame, entries: list[CatalogEntry], keep: list[str]) -> DataFrame | None:
+    """``typed_events`` of entries with any layouts, each of which takes one pass; None without entries."""
+    groups: dict[str, list[CatalogEntry]] = {}
+    for e in entries:
+        groups.setdefault(struct_type(e.fields, e.types).json(), []).append(e)
+    found = None
+    for group in groups.values():
+        rows = typed_events(events, group, keep)
+        found = rows if found is None else found.unionByName(rows, allowMissingColumns=True)
+    return found

@@ -173,21 +173,10 @@ def events_from_sender(spark: SparkSession, data_dir: str, key: str = DEFAULT_SE
 
 def _typed(inp: Inputs, name: str | None = None, event_name: str | None = None,
            keep: tuple[str, ...] = ("id",)) -> DataFrame | None:
-    """Typed rows of the decoded events of the catalog entries with this unprefixed or prefixed name.
-
-    Entries that share a field layout are decoded in one pass over the events.
-    """
-    groups: dict[str, list] = {}
-    for e in inp.entries:
-        if (name is None or e.name == name) and (event_name is None or e.event_name == event_name):
-            groups.setdefault(dec.struct_type(e.fields, e.types).json(), []).append(e)
-    if not groups:
-        return None
-    parts = [dec.typed_events(inp.archive_matches, es, list(keep)) for es in groups.values()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+    """Typed rows of the decoded events of the catalog entries with this unprefixed or prefixed name."""
+    return dec.typed_by_layout(inp.archive_matches, [
+        e for e in inp.entries if (name is None or e.name == name) and (event_name is None or e.event_name == event_name)],
+        list(keep))
 
 
 TRANSFER_SCHEMA = T.StructType([
