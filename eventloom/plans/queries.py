@@ -295,8 +295,8 @@ def write_events(spark: SparkSession, data_dir: str, table: str | None = None) -
     inp = Inputs(spark, data_dir)
     target = table or run_dir(spark, "events") + "/events"
     rows = inp.archive_events.checkpoint(eager=True)
-    files.write_events(spark, rows, target)
-    files.write_events(spark, rows, target)
+    files.write_events(spark, rows, target, checkpointed=True)
+    files.write_events(spark, rows, target, checkpointed=True)
     return spark.read.parquet(target).select(
         "id", "slot", "signature", "event_name", "data", "timestamp", "program_id", "event_date")
 

@@ -175,6 +175,30 @@ def test_insert_if_absent(spark, small_dir, scratch):
     assert spark.read.parquet(table).select("id").distinct().count() == rows.count()
 
 
+def test_few_unseen_events_are_found_without_shuffling_rows(spark, scratch, capsys):
+    rows = spark.range(5000).select(F.sha2(F.col("id").cast("string"), 256).alias("id"), F.col("id").alias("slot"))
+    rows.filter("slot >= 3").write.parquet(f"{scratch}/stored")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")  # less than the stored ids take
+    try:
+        unseen = files.unseen_events(spark, rows, spark.read.parquet(f"{scratch}/stored"))
+        unseen.explain()
+        assert sorted(r.slot for r in unseen.collect()) == [0, 1, 2]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_repeated_and_null_ids_are_written_once(spark, scratch):
+    day = dt.date(2026, 3, 2)
+    def write(*rows):
+        events = spark.createDataFrame([(*r, day) for r in rows], "id string, slot long, received_at long, event_date date")
+        return sorted(r.slot for r in files.write_events(spark, events, f"{scratch}/events", "received_at").collect())
+    assert write(("a", 1, 9), ("a", 2, 8), ("b", 3, 1), (None, 4, 2), (None, 5, 1)) == [2, 3, 5]
+    assert write(("a", 6, 0), ("c", 7, 2), ("c", 8, 1)) == [8]
+    assert spark.read.parquet(f"{scratch}/events").count() == 4
+
+
 def test_latest_signatures_exact_under_skew(spark):
     import random
     from eventloom.operators.backfill import latest_signatures
