@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -199,6 +200,17 @@ def test_repeated_and_null_ids_are_written_once(spark, scratch):
     assert spark.read.parquet(f"{scratch}/events").count() == 4
 
 
+def test_stored_events_are_read_after_one_checkpoint_of_them(spark, small_dir):
+    def size():
+        root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+        return sum(f.stat().st_size for f in Path(root).glob("rdd-*/part-*"))
+    start = size()
+    Inputs(spark, small_dir).archive_events.checkpoint()
+    once = size() - start
+    assert queries.read_events(spark, small_dir).count() > 0
+    assert 0 < size() - start - once < 1.5 * once
+
+
 def test_latest_signatures_exact_under_skew(spark):
     import random
     from eventloom.operators.backfill import latest_signatures
