@@ -123,8 +123,8 @@ def count_grams(words: DataFrame) -> DataFrame:
 
 
 def _smoothed(count: Column, lower: Column, discount: float = DISCOUNT) -> Column:
-    """Absolute discounting of ``count`` by context; the mass taken off follows ``lower``."""
-    context = Window.partitionBy(F.shiftright("gram", 5))
+    """Absolute discounting of ``count`` by the column ``context``; the mass taken off follows ``lower``."""
+    context = Window.partitionBy("context")
     kept, total = F.greatest(count - discount, F.lit(0.0)), F.sum(count).over(context)
     return F.when(total > 0, (kept + (total - F.sum(kept).over(context)) * lower) / total).otherwise(lower)
 
@@ -133,6 +133,7 @@ def log_ratios(grams: DataFrame) -> DataFrame:
     """Per gram and model: log-probability of its last symbol in toxic texts less that in ordinary ones.
 
     Both classes back off to the whole corpus, and that to the number of contexts a symbol follows.
+    Grams that are as likely in both by every model are left out.
     """
     symbol = F.col("gram").bitwiseAND(F.lit(SYMBOLS - 1)).cast("int")
     follows = np.zeros(SYMBOLS)
@@ -140,6 +141,8 @@ def log_ratios(grams: DataFrame) -> DataFrame:
         follows[row["symbol"]] = row["count"]
     kept = np.maximum(follows - DISCOUNT, 0)
     lowest = (kept + (follows.sum() - kept.sum()) / SYMBOLS) / max(follows.sum(), 1)
+    # A column of its own, so that both windows use one shuffle.
+    grams = grams.withColumn("context", F.shiftright("gram", 5))
     shared = grams.withColumn("shared", _smoothed(F.col("corpus"), F.array(*map(F.lit, lowest.tolist()))[symbol]))
 
     def ratio(folds: tuple[int, ...]) -> Column:
@@ -147,7 +150,8 @@ def log_ratios(grams: DataFrame) -> DataFrame:
                            for kind in ("toxic", "ordinary"))
         return F.round((F.log(toxic) - F.log(ordinary)) * UNIT).cast("long")
 
-    return shared.select("gram", *(ratio(k).alias(m) for m, k in zip(MODELS, [(0, 2), (2,), (0,)])))
+    return shared.select("gram", *(ratio(k).alias(m) for m, k in zip(MODELS, [(0, 2), (2,), (0,)]))).filter(
+        " or ".join(f"{m} != 0" for m in MODELS))
 
 
 def suspicious_words(words: DataFrame, ratios: DataFrame) -> DataFrame:
@@ -261,6 +265,8 @@ def score_documents(docs: DataFrame, labels: DataFrame, column: str = "score") -
 
     def stored(name: str, rows: DataFrame) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
+        # Executors keep the files of finished shuffles until the driver collects its garbage.
+        spark.sparkContext._jvm.System.gc()
         return spark.read.parquet(f"{folder}/{name}")
 
     known = (labels.filter(F.col("toxic").isNotNull() & (fold(F.col("doc_id")) != HELD_OUT))
@@ -285,9 +291,11 @@ def score_documents(docs: DataFrame, labels: DataFrame, column: str = "score") -
     slope, offset = fit_curve(steps["step"].to_numpy() / 50, toxic, n - toxic)
 
     power = F.lit(slope) * F.coalesce("v.whole", F.lit(0.0)) + F.lit(offset)
-    same = F.col("d.doc_id").eqNullSafe(F.col("v.doc_id")) & (F.xxhash64("d.text") == F.col("v.text_hash"))
-    return docs.alias("d").join(values.alias("v"), same, "left").select(
-        "d.*", (1 / (1 + F.exp(-F.greatest(F.least(power, F.lit(30.0)), F.lit(-30.0))))).alias(column))
+    score = 1 / (1 + F.exp(-F.greatest(F.least(power, F.lit(30.0)), F.lit(-30.0))))
+    # Texts are hashed before the join, so it moves them only if the caller keeps them.
+    hashed = docs.withColumn(column, F.xxhash64("text")).alias("d")
+    same = F.col("d.doc_id").eqNullSafe(F.col("v.doc_id")) & (F.col(f"d.`{column}`") == F.col("v.text_hash"))
+    return hashed.join(values.alias("v"), same, "left").withColumn(column, score).select("d.*", F.col(f"`{column}`"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, reject_at: float = REJECT_AT) -> DataFrame:

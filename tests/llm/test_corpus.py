@@ -110,6 +110,19 @@ def test_toxic_words_are_learned(table):
     assert nothing.count() == 3
 
 
+def test_scores_are_joined_without_their_texts(spark, table, capsys):
+    docs = table(DOCS, *((i, " ".join(words(i, 20)), "s") for i in range(30)))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scores = toxicity.score_documents(docs, table("doc_id long, toxic int", *((i, i % 2) for i in range(30))))
+        scores.select("doc_id", "score").explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    shuffled = [part for part in capsys.readouterr().out.split("\n\n") if ") Exchange" in part and "Input" in part]
+    assert shuffled and not any("text#" in part for part in shuffled)
+
+
 def test_grams_stay_apart_in_a_large_vocabulary(spark):
     listed = sorted({w for w in words(3, 60_000, "abcdefghijklmnopqrstuvwxyz")})
     rows = [(w.upper().encode(), 1, 0, 0, 0, 0) for w in listed]
