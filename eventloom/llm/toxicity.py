@@ -14,7 +14,7 @@ from __future__ import annotations
 import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,7 @@ COUNTS = ["corpus", "ordinary_0", "toxic_0", "ordinary_2", "toxic_2"]  # by part
 MODELS = ["whole", "for_0", "for_2"]  # learned from all labels, or for texts of one fold from the other
 FILTER_BITS = 22  # size of the table that tells most harmless words apart before the join
 COUNTED_BYTES = 1 << 24  # text whose words a task counts before it passes them on
+SHARES = 4  # words are scored in so many turns, as their grams take far more disk than they do
 
 
 def fold(doc_id: Column) -> Column:
@@ -154,10 +155,10 @@ def log_ratios(grams: DataFrame) -> DataFrame:
         " or ".join(f"{m} != 0" for m in MODELS))
 
 
-def suspicious_words(words: DataFrame, ratios: DataFrame) -> DataFrame:
+def suspicious_words(words: DataFrame, ratios: DataFrame) -> list[DataFrame]:
     """``word``, a hash, and by model what its log-ratio exceeds ``LEAST_RATIO`` by, where one does.
 
-    A word's log-ratio is divided by the root of its length.
+    A word's log-ratio is divided by the root of its length. Each of the ``SHARES`` tables has other words.
     """
     short = np.zeros((len(MODELS), SHORT_GRAMS), np.int64)  # bounded by the number of symbols
     few = ratios.filter(F.col("gram") < SHORT_GRAMS).toArrow()
@@ -186,13 +187,18 @@ def suspicious_words(words: DataFrame, ratios: DataFrame) -> DataFrame:
             rest = grams >= SHORT_GRAMS
             yield pa.RecordBatch.from_arrays([pa.array(owners[rest]), pa.array(grams[rest])], ["word", "gram"])
 
-    listed, sums = words.select("word"), ", ".join(f"{m} long" for m in MODELS)
-    rest = (listed.mapInArrow(longer, "word long, gram long").join(ratios, "gram")
-            .select("word", F.lit(0).cast("long").alias("length"), *MODELS))
-    whole = (listed.mapInArrow(begin, f"word long, length long, {sums}").unionByName(rest)
-             .groupBy("word").agg(F.sum("length").alias("length"), *(F.sum(m).alias(m) for m in MODELS)))
+    sums = ", ".join(f"{m} long" for m in MODELS)
     excess = lambda m: F.greatest(F.round(F.col(m) / F.sqrt("length") - LEAST_RATIO * UNIT), F.lit(0)).cast("long")
-    return whole.select("word", *(excess(m).alias(m) for m in MODELS)).filter(" + ".join(MODELS) + " > 0")
+
+    def scored(listed: DataFrame) -> DataFrame:
+        rest = (listed.mapInArrow(longer, "word long, gram long").join(ratios, "gram")
+                .select("word", F.lit(0).cast("long").alias("length"), *MODELS))
+        whole = (listed.mapInArrow(begin, f"word long, length long, {sums}").unionByName(rest)
+                 .groupBy("word").agg(F.sum("length").alias("length"), *(F.sum(m).alias(m) for m in MODELS)))
+        return whole.select("word", *(excess(m).alias(m) for m in MODELS)).filter(" + ".join(MODELS) + " > 0")
+
+    share = F.pmod(F.xxhash64("word"), F.lit(SHARES))
+    return [scored(words.filter(share == i).select("word")) for i in range(SHARES)]
 
 
 def statistics(docs: DataFrame, suspicious: DataFrame) -> DataFrame:
@@ -275,11 +281,14 @@ def score_documents(docs: DataFrame, labels: DataFrame, column: str = "score") -
     # Joined alike at every size; labels grow with the corpus, so they are never broadcast.
     labelled = learned.join(known.hint("merge"), "doc_id").select(
         "text", (F.col("fold") + F.when(F.col("toxic").cast("boolean"), 2).otherwise(1)).cast("int").alias("part"))
-    counted = count_words(docs.select("text", F.lit(0).alias("part"))).unionByName(count_words(labelled))
+    # Stored first, so that the shuffled texts are gone before the words of the whole corpus are shuffled.
+    learned_words = stored("learned", count_words(labelled).groupBy("word", "part").agg(F.sum("n").alias("n")))
+    counted = count_words(docs.select("text", F.lit(0).alias("part"))).unionByName(learned_words)
     words = stored("words", counted.groupBy("word").agg(
         *(F.sum(F.when(F.col("part") == i, F.col("n")).otherwise(0)).alias(c) for i, c in enumerate(COUNTS))))
     ratios = stored("ratios", log_ratios(stored("grams", count_grams(words))))
-    values = stored("values", statistics(docs, stored("suspicious", suspicious_words(words, ratios))))
+    suspicious = [stored(f"suspicious-{i}", share) for i, share in enumerate(suspicious_words(words, ratios))]
+    values = stored("values", statistics(docs, reduce(DataFrame.unionByName, suspicious)))
 
     same = F.col("d.doc_id").eqNullSafe(F.col("v.doc_id")) & (F.col("d.text_hash") == F.col("v.text_hash"))
     value = F.coalesce(F.when(F.col("fold") == 0, F.col("for_0")).otherwise(F.col("for_2")), F.lit(0.0))

@@ -3,6 +3,7 @@
 import random
 
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from eventloom.llm import decontamination, mixing, near_duplicates, tokens, toxicity
 
@@ -123,6 +124,17 @@ def test_scores_are_joined_without_their_texts(spark, table, capsys):
     assert shuffled and not any("text#" in part for part in shuffled)
 
 
+def test_suspicious_words_are_scored_in_separate_turns(spark):
+    listed = sorted(set(words(5, 400)))
+    counted = spark.createDataFrame(
+        [(w.encode(), 2000, 1000, 0, 1000, 0) for w in listed] + [(f"{w}x".encode(), 2000, 0, 1000, 0, 1000) for w in listed],
+        "word binary, " + ", ".join(f"{c} long" for c in toxicity.COUNTS))
+    ratios = toxicity.log_ratios(toxicity.count_grams(counted)).checkpoint()
+    turns = [[r.word for r in turn.collect()] for turn in toxicity.suspicious_words(counted, ratios)]
+    assert all(0 < len(turn) < len(listed) / 2 for turn in turns)
+    assert {h % (1 << 64) for turn in turns for h in turn} == {xxh3_64_intdigest(f"{w}x".encode()) for w in listed}
+
+
 def test_grams_stay_apart_in_a_large_vocabulary(spark):
     listed = sorted({w for w in words(3, 60_000, "abcdefghijklmnopqrstuvwxyz")})
     rows = [(w.upper().encode(), 1, 0, 0, 0, 0) for w in listed]
