@@ -5,6 +5,7 @@ import json
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from eventloom.operators import metrics as m
@@ -211,6 +212,19 @@ def test_stored_events_are_read_after_one_checkpoint_of_them(spark, small_dir):
     assert 0 < size() - start - once < 1.5 * once
 
 
+def test_ids_are_stored_and_compared_in_less_than_their_length(spark, scratch):
+    events = spark.range(20_000).selectExpr("sha2(string(id), 256) AS id", "id AS slot", "date'2024-05-01' AS event_date")
+    table = f"{scratch}/events"
+    files.write_events(spark, events.filter("slot < 10000"), table)
+    unseen = files.unseen_events(spark, events, spark.read.parquet(table))
+    assert sorted(r.slot for r in unseen.collect()) == list(range(10_000, 20_000))
+    paths = [str(p) for p in Path(table).rglob("*.parquet")]
+    columns = [group.column(0) for p in paths for m in [pq.ParquetFile(p).metadata] for group in
+               (m.row_group(i) for i in range(m.num_row_groups))]
+    assert {c.path_in_schema for c in columns} == {"id"}
+    assert sum(c.total_compressed_size for c in columns) < 0.7 * 64 * 10_000
+
+
 def test_latest_signatures_exact_under_skew(spark):
     import random
     from eventloom.operators.backfill import latest_signatures
